@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from perilstack.config import DEFAULT_PARAMS, RunParams
 from perilstack.operators.joins import broadcast_if_small
-from perilstack.plans import intermediate, marts, policy_history, staging
+from perilstack.plans.build import materialize_all
+from perilstack.plans import actuarial, analytics, intermediate, marts, policy_history, staging
 from perilstack.sources.feeds import FEED_NAMES, load_feeds
 
 
@@ -46,6 +47,11 @@ class Warehouse:
         self.__dict__[name] = df
         return self
 
+    def materialized(self, root: str) -> "Warehouse":
+        """This warehouse with every built table written below ``root`` and
+        read back, so that many reports share one computation of each."""
+        return materialize_all(self, root)
+
     # Staging ---------------------------------------------------------------
     @cached_property
     def stg_product_lines(self) -> DataFrame:
@@ -167,3 +173,41 @@ class Warehouse:
         return policy_history.in_force_by_line_month(
             policy_history.month_end_states(self.policy_events, self.params.history_start,
                                             self.params.history_end))
+
+    # Loss development and analytics -----------------------------------------
+    @cached_property
+    def claim_headers(self) -> DataFrame:
+        return staging.claim_headers(self.feeds["claims"])
+
+    @cached_property
+    def paid_loss_triangle(self) -> DataFrame:
+        p = self.params
+        return actuarial.paid_loss_triangle(self.fct_claims, self.fct_claim_payments,
+                                            self.product_lines, p.report_start, p.as_of)
+
+    @cached_property
+    def incurred_loss_triangle(self) -> DataFrame:
+        p = self.params
+        return actuarial.incurred_loss_triangle(self.paid_loss_triangle, self.fct_claims,
+                                                self.claim_headers, p.report_start, p.as_of)
+
+    @cached_property
+    def claim_reserve_history(self) -> DataFrame:
+        return actuarial.claim_reserve_history(self.claim_headers)
+
+    @cached_property
+    def claims_aging_month_end_series(self) -> DataFrame:
+        p = self.params
+        start = p.as_of.replace(month=1, day=1)
+        return analytics.claims_aging_month_end_series(
+            self.fct_claims, self.stg_claim_payments, self.product_lines, start, p.as_of)
+
+    @cached_property
+    def volume_anomaly_monitor(self) -> DataFrame:
+        p = self.params
+        installments = (self.stg_premiums
+                        .join(self.stg_policies.select("policy_id", "product_line_code"),
+                              "policy_id", "inner")
+                        .withColumn("_day", F.col("coverage_start_date")))
+        return analytics.volume_anomaly_monitor(installments, self.fct_claim_payments,
+                                                self.product_lines, p.report_start, p.as_of)

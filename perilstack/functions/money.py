@@ -20,9 +20,14 @@ def round_half_up(c: str | Column, places: int) -> Column:
 
 
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
-    """``num / den`` as a decimal; NULL when the denominator is 0 or NULL."""
+    """``num / den`` as a decimal; NULL when the denominator is 0 or NULL.
+
+    Operands are narrowed to ``decimal(22,4)`` (amounts up to 10^18), so the
+    quotient keeps 16 decimal places; wider operands would leave Spark only 6
+    and a later rounding to 4 places would round twice.
+    """
     n, d = _col(num), _col(den)
-    return F.when(d != 0, F.try_divide(n.cast("decimal(38,10)"), d.cast("decimal(38,10)")))
+    return F.when(d != 0, F.try_divide(n.cast("decimal(22,4)"), d.cast("decimal(22,4)")))
 
 
 def ratio_4(num: str | Column, den: str | Column) -> Column:

@@ -33,7 +33,7 @@ def prorate_monthly(df: DataFrame, amount: str, start: str, end: str, earn_end:
     """
     a, s, e, ee = F.col(amount), F.col(start), F.col(end), F.col(earn_end)
     n_days = F.datediff(e, s)
-    valid = n_days > 0
+    valid = F.coalesce(n_days > 0, F.lit(False))
     months = F.when(
         valid,
         F.sequence(F.trunc(s, "month"), F.trunc(F.date_sub(e, 1), "month"),
@@ -49,8 +49,12 @@ def prorate_monthly(df: DataFrame, amount: str, start: str, end: str, earn_end:
         F.col("_valid"),
         earned_by(a, s, nd, ee, upper) - earned_by(a, s, nd, ee, lower),
     ).cast("decimal(18,2)")
-    written = F.when(m == F.trunc(s, "month"), a).otherwise(F.lit(0).cast("decimal(18,2)")) \
-        .cast("decimal(18,2)")
-    return (exploded.withColumn(written_col, written)
-            .withColumn(earned_col, earned)
-            .drop("_n_days", "_valid"))
+    # The whole amount is written in the start month, and in the single row of
+    # a coverage that is empty or has a missing date.
+    written = F.when(~F.col("_valid") | (m == F.trunc(s, "month")), a) \
+        .otherwise(F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)")
+    # Both shares are computed in one projection, from the input amount, so an
+    # output column may share the amount column's name.
+    kept = [c for c in df.columns if c not in (written_col, earned_col)]
+    return exploded.select(*kept, F.col(month_col), written.alias(written_col),
+                           earned.alias(earned_col))

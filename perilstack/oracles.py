@@ -1,7 +1,54 @@
-"""DuckDB SQL stating what some jobs return, used to test them."""
+"""DuckDB statements of the jobs whose result plain SQL can state.
+
+They are written independently of the Spark jobs (for example ``row_number``
+dedupe instead of an aggregate, a month-end join instead of an explode,
+integer-cent rounding) and run over views named like the raw feeds.  Tests
+compare each job with its statement.
+"""
 
 from __future__ import annotations
 
+from perilstack.plans import intermediate as i
+from perilstack.plans import marts as m
+from perilstack.plans import policy_history as h
+from perilstack.plans import staging as s
+from perilstack.sqltext import statement
+
+# Every model's statement over the tables it reads.
+MODEL_SQL = {
+    "stg_product_lines": s.STG_PRODUCT_LINES_SQL,
+    "stg_customers": s.STG_CUSTOMERS_SQL,
+    "stg_policies": s.STG_POLICIES_SQL,
+    "stg_policy_changes": s.STG_POLICY_CHANGES_SQL,
+    "stg_premiums": s.STG_PREMIUMS_SQL,
+    "claim_headers": s.CLAIM_HEADERS_SQL,
+    "stg_claims": s.STG_CLAIMS_SQL,
+    "stg_claim_payments": s.STG_CLAIM_PAYMENTS_SQL,
+    "parse_feed_dates": s.PARSE_FEED_DATES_SQL,
+    "policy_events": i.POLICY_EVENTS_SQL,
+    "policy_versions": i.POLICY_VERSIONS_SQL,
+    "policy_state_as_of": i.POLICY_STATE_AS_OF_SQL,
+    "premium_earned_installments": i.PREMIUM_EARNED_INSTALLMENTS_SQL,
+    "claim_payment_totals": i.CLAIM_PAYMENT_TOTALS_SQL,
+    "claims_enriched": i.CLAIMS_ENRICHED_SQL,
+    "month_end_states": h.MONTH_END_STATES_SQL,
+    "policy_month_end_states": h.POLICY_MONTH_END_STATES_SQL,
+    "policy_history_backfill": h.POLICY_HISTORY_BACKFILL_SQL,
+    "in_force_by_line_month": h.IN_FORCE_BY_LINE_MONTH_SQL,
+    "dim_customer": m.DIM_CUSTOMER_SQL,
+    "dim_policy": m.DIM_POLICY_SQL,
+    "fct_premium_earned": m.FCT_PREMIUM_EARNED_SQL,
+    "fct_claims": m.FCT_CLAIMS_SQL,
+    "fct_claim_payments": m.FCT_CLAIM_PAYMENTS_SQL,
+    "claims_aging": m.CLAIMS_AGING_SQL,
+    "loss_ratio_monthly": m.LOSS_RATIO_MONTHLY_SQL,
+}
+
+# Jobs tested against a statement (the internal models are left out).
+TESTED_JOBS = [name for name in MODEL_SQL if name not in ("claim_headers", "policy_events",
+                                                          "month_end_states")]
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    """Job name -> full DuckDB statement over the raw feed views."""
+    return {name: statement(name, MODEL_SQL) for name in TESTED_JOBS}

@@ -93,3 +93,56 @@ def in_force_by_line_month(states: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(status == "ACTIVE", F.col("annual_premium"))),
                             zero).cast("decimal(38,2)").alias("active_annual_premium")))
 
+
+
+# DuckDB statements of these models, used to test them: every event is joined
+# to every month-end on or after its start and the latest one is kept.
+MONTH_END_STATES_SQL = """
+SELECT month_end, policy_id, policy_number, customer_id, product_line_code, sales_channel,
+       effective_date, expiration_date, first_cancel AS cancellation_date, annual_premium,
+       coverage_limit, deductible, status AS policy_status,
+       CASE WHEN status = 'EXPIRED' THEN CAST(expiration_date AS TIMESTAMP)
+            ELSE CAST(version_start_date AS TIMESTAMP) END AS state_updated_at
+FROM (SELECT *, CASE WHEN is_cancelled THEN 'CANCELLED'
+                     WHEN expiration_date <= month_end THEN 'EXPIRED' ELSE 'ACTIVE' END AS status
+      FROM (SELECT e.*, m.month_end,
+                   row_number() OVER (PARTITION BY e.policy_id, m.month_end
+                       ORDER BY version_start_date DESC, event_order DESC,
+                                change_id DESC NULLS FIRST) AS _rn,
+                   min(cancellation_date) OVER (PARTITION BY e.policy_id, m.month_end)
+                       AS first_cancel
+            FROM policy_events e
+            JOIN (SELECT CAST(last_day(CAST(d AS DATE)) AS DATE) AS month_end
+                  FROM generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)
+                       AS g(d)) m
+              ON e.version_start_date <= m.month_end)
+      WHERE _rn = 1)"""
+
+POLICY_MONTH_END_STATES_SQL = """
+SELECT month_end, policy_id, product_line_code, policy_status, annual_premium, coverage_limit,
+       deductible, state_updated_at FROM month_end_states"""
+
+POLICY_HISTORY_BACKFILL_SQL = """
+SELECT policy_id, policy_number, customer_id, product_line_code, sales_channel, effective_date,
+       expiration_date, cancellation_date, annual_premium, coverage_limit, deductible,
+       policy_status, state_updated_at,
+       md5(concat_ws('|', policy_id, strftime(state_updated_at, '%Y-%m-%d %H:%M:%S'))) AS scd_id,
+       state_updated_at AS valid_from,
+       lead(state_updated_at) OVER (PARTITION BY policy_id ORDER BY month_end) AS valid_to
+FROM (SELECT *,
+             lag(month_end) OVER w AS _prev_me,
+             lag(annual_premium) OVER w AS _p1, lag(coverage_limit) OVER w AS _p2,
+             lag(deductible) OVER w AS _p3, lag(policy_status) OVER w AS _p4
+      FROM month_end_states WINDOW w AS (PARTITION BY policy_id ORDER BY month_end))
+WHERE _prev_me IS NULL OR annual_premium IS DISTINCT FROM _p1
+   OR coverage_limit IS DISTINCT FROM _p2 OR deductible IS DISTINCT FROM _p3
+   OR policy_status IS DISTINCT FROM _p4"""
+
+IN_FORCE_BY_LINE_MONTH_SQL = """
+SELECT month_end, product_line_code,
+       count(*) FILTER (WHERE policy_status = 'ACTIVE') AS active_policies,
+       count(*) FILTER (WHERE policy_status = 'CANCELLED') AS cancelled_policies,
+       count(*) FILTER (WHERE policy_status = 'EXPIRED') AS expired_policies,
+       coalesce(sum(annual_premium) FILTER (WHERE policy_status = 'ACTIVE'), 0)
+           AS active_annual_premium
+FROM month_end_states GROUP BY month_end, product_line_code"""

@@ -33,7 +33,9 @@ from perilstack.streaming.paid_loss import paid_loss_from_stream
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse.from_path(spark, data_dir)
+    """The warehouse over ``data_dir``; its shared models are written once
+    below a fresh folder of the shared checkpoint location."""
+    return Warehouse.from_path(spark, data_dir, shared_root=scratch_path(spark, "models"))
 
 
 # Staging ---------------------------------------------------------------------

@@ -23,23 +23,37 @@ from perilstack.sources.feeds import FEED_NAMES, load_feeds
 class Warehouse:
     """All models of one build.  Each property is a lazy ``DataFrame``."""
 
+    # Models that several downstream models read.  With a ``shared_root`` each
+    # is written once as Parquet and read back, so a plan that needs it in many
+    # places (loss ratio reads staged policies through seven paths) computes
+    # it once, and readers still get column pruning and filter pushdown.
+    SHARED_MODELS = ("stg_policies", "stg_claim_payments", "policy_events", "claims_enriched")
+
     def __init__(self, spark: SparkSession, feeds: dict[str, DataFrame],
-                 params: RunParams = DEFAULT_PARAMS):
+                 params: RunParams = DEFAULT_PARAMS, shared_root: str | None = None):
         self.spark = spark
         self.feeds = feeds
         self.params = params
+        self.shared_root = shared_root.rstrip("/") if shared_root else None
         self._overrides: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_path(cls, spark: SparkSession, location: str,
-                  params: RunParams = DEFAULT_PARAMS) -> "Warehouse":
+    def from_path(cls, spark: SparkSession, location: str, params: RunParams = DEFAULT_PARAMS,
+                  shared_root: str | None = None) -> "Warehouse":
         """Warehouse over the raw feeds landed below ``location``."""
-        return cls(spark, load_feeds(spark, location, FEED_NAMES), params)
+        return cls(spark, load_feeds(spark, location, FEED_NAMES), params, shared_root)
 
     def with_params(self, **changes) -> "Warehouse":
         """A warehouse over the same feeds with other parameters."""
         return Warehouse(self.spark, self.feeds, self.params.with_(**changes))
 
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
+        if self.shared_root is None:
+            return df
+        path = f"{self.shared_root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def override(self, name: str, df: DataFrame) -> "Warehouse":
         """Use ``df`` (for example a written table) in place of model ``name``."""
         self.__dict__.pop(name, None)
@@ -68,7 +82,7 @@ class Warehouse:
 
     @cached_property
     def stg_policies(self) -> DataFrame:
-        return staging.stg_policies(self.feeds["policies"])
+        return self._shared("stg_policies", staging.stg_policies(self.feeds["policies"]))
 
     @cached_property
     def stg_policy_changes(self) -> DataFrame:
@@ -84,7 +98,8 @@ class Warehouse:
 
     @cached_property
     def stg_claim_payments(self) -> DataFrame:
-        return staging.stg_claim_payments(self.feeds["claim_payments"])
+        return self._shared("stg_claim_payments",
+                            staging.stg_claim_payments(self.feeds["claim_payments"]))
 
     @cached_property
     def parse_feed_dates(self) -> DataFrame:
@@ -93,7 +108,8 @@ class Warehouse:
     # Intermediate ----------------------------------------------------------
     @cached_property
     def policy_events(self) -> DataFrame:
-        return intermediate.policy_events(self.stg_policies, self.stg_policy_changes)
+        return self._shared("policy_events", intermediate.policy_events(
+            self.stg_policies, self.stg_policy_changes))
 
     @cached_property
     def policy_versions(self) -> DataFrame:
@@ -127,8 +143,8 @@ class Warehouse:
 
     @cached_property
     def claims_enriched(self) -> DataFrame:
-        return intermediate.claims_enriched(self.stg_claims, self.stg_policies,
-                                            self.claim_payment_totals, self.params.as_of)
+        return self._shared("claims_enriched", intermediate.claims_enriched(
+            self.stg_claims, self.stg_policies, self.claim_payment_totals, self.params.as_of))
 
     # Marts -----------------------------------------------------------------
     @cached_property

@@ -1,7 +1,6 @@
 """Calendars built from parameters: month-end series and month grids.
 
-Their size depends only on the date range asked for, never on the data, so
-they are safe to broadcast.
+Their size depends only on the date range asked for, never on the data.
 """
 
 from __future__ import annotations
@@ -9,7 +8,6 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def last_day(d: dt.date) -> dt.date:
@@ -31,8 +29,3 @@ def month_ends(start: dt.date, end: dt.date) -> list[dt.date]:
 def month_starts(start: dt.date, end: dt.date) -> list[dt.date]:
     """First day of every month from ``start``'s month to ``end``'s month."""
     return [d.replace(day=1) for d in month_ends(start, end)]
-
-
-def date_frame(spark: SparkSession, dates: list[dt.date], name: str) -> DataFrame:
-    """A one-column DataFrame of dates, broadcast-hinted (size is len(dates))."""
-    return F.broadcast(spark.createDataFrame([(d,) for d in dates], f"{name} date"))

@@ -34,3 +34,26 @@ def test_stream_upsert_is_independent_of_batching_and_restarts(spark, small_dir)
     rerun = latest_table_from_stream(spark, again, staging.clean_claim_payments, "payment_id",
                                      root)
     assert {tuple(r) for r in rerun.collect()} == expected
+
+
+def test_paid_loss_stream_equals_fact_aggregate(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from perilstack.plans.warehouse import Warehouse
+    from perilstack.streaming.paid_loss import paid_loss_from_stream
+
+    w = Warehouse.from_path(spark, small_dir)
+    src = split_feed(small_dir, "claim_payments", 3)
+    root = scratch_path(spark, "paid-stream-test")
+    stream = feed_stream(spark, src, "claim_payments", max_files_per_trigger=1)
+    got = {tuple(r) for r in paid_loss_from_stream(spark, stream, w.claims_enriched, root)
+           .collect()}
+    expected = {tuple(r) for r in w.fct_claim_payments
+                .groupBy("product_line_code", "payment_month")
+                .agg(F.sum("payment_amount").cast("decimal(38,2)").alias("paid_loss"),
+                     F.count(F.lit(1)).alias("payment_count")).collect()}
+    assert got == expected
+    again = feed_stream(spark, src, "claim_payments", max_files_per_trigger=1)
+    rerun = {tuple(r) for r in paid_loss_from_stream(spark, again, w.claims_enriched, root)
+             .collect()}
+    assert rerun == expected

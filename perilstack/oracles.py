@@ -8,6 +8,7 @@ compare each job with its statement.
 
 from __future__ import annotations
 
+from perilstack.plans import actuarial as a
 from perilstack.plans import intermediate as i
 from perilstack.plans import marts as m
 from perilstack.plans import policy_history as h
@@ -42,11 +43,15 @@ MODEL_SQL = {
     "fct_claim_payments": m.FCT_CLAIM_PAYMENTS_SQL,
     "claims_aging": m.CLAIMS_AGING_SQL,
     "loss_ratio_monthly": m.LOSS_RATIO_MONTHLY_SQL,
+    "triangle_cohort": a.TRIANGLE_COHORT_SQL,
+    "paid_loss_triangle": a.PAID_LOSS_TRIANGLE_SQL,
+    "incurred_loss_triangle": a.INCURRED_LOSS_TRIANGLE_SQL,
+    "claim_reserve_history": a.CLAIM_RESERVE_HISTORY_SQL,
 }
 
 # Jobs tested against a statement (the internal models are left out).
-TESTED_JOBS = [name for name in MODEL_SQL if name not in ("claim_headers", "policy_events",
-                                                          "month_end_states")]
+TESTED_JOBS = [name for name in MODEL_SQL if name not in (
+    "claim_headers", "policy_events", "month_end_states", "triangle_cohort")]
 
 
 def oracle_queries() -> dict[str, str]:

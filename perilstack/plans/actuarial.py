@@ -171,3 +171,75 @@ def claim_reserve_history(headers: DataFrame) -> DataFrame:
         "claim_id", *STATE, F.col("_loaded_at").alias("valid_from"),
         F.lead("_loaded_at").over(w).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+# DuckDB statements of the triangles and the reserve history, used to test
+# them; the incurred reserve is found by joining every claim to every
+# development month-end and keeping its latest header by then.
+_TRIANGLE_CELLS_SQL = """
+SELECT l.product_line_code, CAST(a.d AS DATE) AS accident_month, k.k AS development_month
+FROM stg_product_lines l
+CROSS JOIN generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) AS a(d)
+CROSS JOIN range(0, 24) AS k(k)
+WHERE CAST(a.d + k.k * INTERVAL 1 MONTH AS DATE) <= DATE '2025-12-01'"""
+
+TRIANGLE_COHORT_SQL = """
+SELECT DISTINCT claim_id, product_line_code, accident_month FROM fct_claims
+WHERE accident_month BETWEEN DATE '2024-01-01' AND DATE '2025-12-01'"""
+
+PAID_LOSS_TRIANGLE_SQL = f"""
+SELECT g.product_line_code, g.accident_month, g.development_month,
+       CAST(coalesce(p.paid, 0) AS DECIMAL(38,2)) AS incremental_paid,
+       CAST(sum(coalesce(p.paid, 0)) OVER (PARTITION BY g.product_line_code, g.accident_month
+            ORDER BY g.development_month) AS DECIMAL(38,2)) AS cumulative_paid
+FROM ({_TRIANGLE_CELLS_SQL}) g
+LEFT JOIN (SELECT c.product_line_code, c.accident_month,
+                  greatest(date_diff('month', c.accident_month, f.payment_month), 0) AS k,
+                  sum(f.payment_amount) AS paid
+           FROM fct_claim_payments f JOIN triangle_cohort c ON f.claim_id = c.claim_id
+           WHERE f.payment_date IS NOT NULL AND f.payment_amount IS NOT NULL
+             AND f.payment_month <= DATE '2025-12-01'
+           GROUP BY ALL) p
+  ON g.product_line_code = p.product_line_code AND g.accident_month = p.accident_month
+ AND g.development_month = p.k"""
+
+_HEADER_ORDER = ", ".join(f"h.{c} ASC NULLS LAST" for c in [
+    "claim_id", "claim_number", "policy_id", "loss_date", "reported_date", "closed_date",
+    "claim_status", "cause_of_loss", "case_reserve", "is_reported_date_corrected",
+    "is_reserve_corrected"])
+
+INCURRED_LOSS_TRIANGLE_SQL = f"""
+SELECT t.product_line_code, t.accident_month, t.development_month, t.cumulative_paid,
+       CAST(coalesce(r.reserve, 0) AS DECIMAL(38,2)) AS case_reserve,
+       CAST(t.cumulative_paid + coalesce(r.reserve, 0) AS DECIMAL(38,2)) AS cumulative_incurred
+FROM paid_loss_triangle t
+LEFT JOIN (
+  SELECT product_line_code, accident_month, development_month, sum(case_reserve) AS reserve
+  FROM (SELECT c.product_line_code, c.accident_month, g.development_month, h.case_reserve,
+               row_number() OVER (PARTITION BY c.claim_id, g.development_month
+                   ORDER BY h._loaded_at DESC NULLS LAST, {_HEADER_ORDER}) AS _rn
+        FROM triangle_cohort c
+        JOIN ({_TRIANGLE_CELLS_SQL}) g
+          ON c.product_line_code = g.product_line_code AND c.accident_month = g.accident_month
+        JOIN claim_headers h ON h.claim_id = c.claim_id
+         AND h._loaded_at < CAST(last_day(CAST(g.accident_month
+             + g.development_month * INTERVAL 1 MONTH AS DATE)) + INTERVAL 1 DAY AS TIMESTAMP))
+  WHERE _rn = 1 GROUP BY ALL) r
+  ON t.product_line_code = r.product_line_code AND t.accident_month = r.accident_month
+ AND t.development_month = r.development_month"""
+
+_DESC_HEADER_ORDER = ", ".join(f"{c} DESC NULLS FIRST" for c in [
+    "claim_id", "claim_number", "policy_id", "loss_date", "reported_date", "closed_date",
+    "claim_status", "cause_of_loss", "case_reserve", "is_reported_date_corrected",
+    "is_reserve_corrected"])
+
+CLAIM_RESERVE_HISTORY_SQL = f"""
+SELECT claim_id, claim_status, case_reserve, closed_date, _loaded_at AS valid_from,
+       lead(_loaded_at) OVER (PARTITION BY claim_id ORDER BY _pos) AS valid_to,
+       lead(_loaded_at) OVER (PARTITION BY claim_id ORDER BY _pos) IS NULL AS is_current
+FROM (SELECT *, lag(claim_status) OVER w AS _s, lag(case_reserve) OVER w AS _r,
+             lag(closed_date) OVER w AS _c, row_number() OVER w AS _pos
+      FROM claim_headers
+      WINDOW w AS (PARTITION BY claim_id ORDER BY _loaded_at ASC NULLS FIRST, {_DESC_HEADER_ORDER}))
+WHERE _pos = 1 OR claim_status IS DISTINCT FROM _s OR case_reserve IS DISTINCT FROM _r
+   OR closed_date IS DISTINCT FROM _c"""

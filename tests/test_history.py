@@ -80,3 +80,20 @@ def test_month_end_states_match_state_as_of(spark, small_dir):
                   .where(f"month_end = '{month_end}'").select(*cols).collect()}
         as_of = {tuple(r) for r in w.policy_state_at(month_end).select(*cols).collect()}
         assert states == as_of
+
+
+def test_replay_resumes_and_equals_backfill(spark, small_dir):
+    from perilstack.plans.replay import read_progress, snapshot_replay
+    from perilstack.session import scratch_path
+
+    w = Warehouse.from_path(spark, small_dir).with_params(
+        history_start=D(2024, 1, 31), history_end=D(2024, 5, 31))
+    root = scratch_path(spark, "replay-test")
+    snapshot_replay(w, root, stop_after=2)
+    assert read_progress(spark, root)[0] == D(2024, 2, 29)
+    final = snapshot_replay(w, root)
+    assert read_progress(spark, root)[0] == D(2024, 5, 31)
+    backfill = policy_history.policy_history_backfill(w.policy_events, D(2024, 1, 31),
+                                                      D(2024, 5, 31))
+    assert {tuple(r) for r in final.select(*HISTORY_COLS).collect()} == \
+        {tuple(r) for r in backfill.select(*HISTORY_COLS).collect()}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from perilstack.functions.calendar import month_starts
 from perilstack.operators.dedupe import dedupe_latest
-from perilstack.operators.history import collapse_changes
+from perilstack.operators.scan import ordered_scan
 
 MONEY = "decimal(38,2)"
 
@@ -161,15 +161,20 @@ def claim_reserve_history(headers: DataFrame) -> DataFrame:
     Headers are ordered by arrival; among headers of the same arrival time
     the one the latest-arrival dedupe keeps comes last, so the current
     version always equals the staged claim.  Consecutive equal states
-    collapse into one version.
+    collapse into one version.  Both passes are chunked ordered scans, so a
+    claim with a huge number of headers is not sorted in one task.
     """
     order = [F.col("_loaded_at").asc_nulls_first()] + [
         F.col(c).desc_nulls_first() for c in headers.columns if c != "_loaded_at"]
-    versions = collapse_changes(headers, "claim_id", order, STATE)
-    w = Window.partitionBy("claim_id").orderBy(*order)
-    return versions.select(
+    scanned = ordered_scan(headers, "claim_id", order, lag=STATE)
+    changed = F.col("is_first")
+    for c in STATE:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    versions = scanned.where(changed)
+    closed = ordered_scan(versions, "claim_id", order, lead=["_loaded_at"])
+    return closed.select(
         "claim_id", *STATE, F.col("_loaded_at").alias("valid_from"),
-        F.lead("_loaded_at").over(w).alias("valid_to"),
+        F.col("next__loaded_at").alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 

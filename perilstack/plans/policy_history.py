@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from perilstack.functions.calendar import month_ends
 from perilstack.functions.dates import day_start
 from perilstack.operators.history import scd2_from_samples, scd2_snapshot
-from perilstack.plans.intermediate import STATE_COLUMNS, event_order_window
+from perilstack.operators.scan import ordered_scan
+from perilstack.plans.intermediate import STATE_COLUMNS, event_order_columns
 
 CHECK_COLUMNS = ["annual_premium", "coverage_limit", "deductible", "policy_status"]
 HISTORY_COLUMNS = STATE_COLUMNS + ["scd_id", "valid_from", "valid_to"]
@@ -33,12 +34,12 @@ def month_end_states(events: DataFrame, start: dt.date, end: dt.date) -> DataFra
     """
     ends = month_ends(start, end)
     first_me, last_me = F.lit(ends[0]), F.lit(ends[-1])
-    w = event_order_window()
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    dated = (events.where(F.col("version_start_date").isNotNull())
-             .withColumn("_next_start", F.lead("version_start_date").over(w))
-             .withColumn("_cancel_by_now", F.min("cancellation_date").over(running)))
-    start_d, next_d = F.col("version_start_date"), F.col("_next_start")
+    dated = ordered_scan(
+        events.where(F.col("version_start_date").isNotNull())
+        .withColumn("_cancel_by_now", F.col("cancellation_date")),
+        "policy_id", event_order_columns(), running_min=["_cancel_by_now"],
+        lead=["version_start_date"])
+    start_d, next_d = F.col("version_start_date"), F.col("next_version_start_date")
     lo = F.greatest(F.last_day(start_d), first_me)
     hi = F.when(next_d.isNull(), last_me).otherwise(
         F.least(F.date_sub(F.trunc(next_d, "month"), 1), last_me))

@@ -20,7 +20,11 @@ The chunked rows are written once (a reliable checkpoint) so that every
 later step sees the same chunks: range bounds come from sampling, and two
 plans reading an uncut range exchange could cut them differently.
 
-The results equal the plain per-key window for any data.
+The results equal the plain per-key window for any data.  Chunking costs a
+range-partition sample and a checkpoint, so it is used only when a key is
+too large for one task: one aggregate counts the rows of the largest key,
+and below ``max_key_rows`` the plain window runs (its largest task is then
+bounded by that count).
 """
 
 from __future__ import annotations
@@ -35,7 +39,8 @@ from perilstack.session import cut_lineage
 def ordered_scan(df: DataFrame, key: str, order: Sequence[Column],
                  fill: Sequence[str] = (), running_max: Sequence[str] = (),
                  running_min: Sequence[str] = (), lead: Sequence[str] = (),
-                 lag: Sequence[str] = (), chunks: int | None = None) -> DataFrame:
+                 lag: Sequence[str] = (), chunks: int | None = None,
+                 max_key_rows: int | None = 1_000_000) -> DataFrame:
     """Add running columns per ``key`` in ``order`` (sort orders, as for
     ``orderBy``).
 
@@ -45,8 +50,14 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[Column],
     row's value (NULL on a key's last row); ``lag`` adds ``prev_<c>``, the
     previous row's value.  Every output gets ``is_first``, true on a key's
     first row.  ``order`` must make the rows of a key distinct (or identical
-    where they tie); ``chunks`` defaults to the shuffle partitions.
+    where they tie); ``chunks`` defaults to the shuffle partitions.  With
+    ``max_key_rows`` None the chunked form always runs.
     """
+    if max_key_rows is not None:
+        largest = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                   .agg(F.max("_n").alias("_m")).first()["_m"])
+        if (largest or 0) <= max_key_rows:
+            return _plain_scan(df, key, order, fill, running_max, running_min, lead, lag)
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order)
@@ -120,3 +131,20 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[Column],
     out = out.withColumn("is_first", seg_first & ~has_prev)
     helpers = [c for c in out.columns if c.startswith("_l_") or c.startswith("_c_")]
     return out.drop("_chunk", "_pos", "_is_last", "_has_prev", "_has_next", *helpers)
+
+
+def _plain_scan(df: DataFrame, key: str, order: Sequence[Column], fill: Sequence[str],
+                running_max: Sequence[str], running_min: Sequence[str], lead: Sequence[str],
+                lag: Sequence[str]) -> DataFrame:
+    """The same columns as ``ordered_scan`` from one window per key, all
+    computed from the input columns in one projection."""
+    w = Window.partitionBy(key).orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    replaced = {c: F.last(c, ignorenulls=True).over(running) for c in fill}
+    replaced.update({c: F.max(c).over(running) for c in running_max})
+    replaced.update({c: F.min(c).over(running) for c in running_min})
+    added = [F.lead(c).over(w).alias(f"next_{c}") for c in lead]
+    added += [F.lag(c).over(w).alias(f"prev_{c}") for c in lag]
+    added.append(F.lag(F.lit(1)).over(w).isNull().alias("is_first"))
+    return df.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in df.columns],
+                     *added)

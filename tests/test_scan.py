@@ -5,7 +5,11 @@ from pyspark.sql import Window, functions as F
 from perilstack.operators.scan import ordered_scan
 
 
-def test_ordered_scan_equals_plain_window_with_a_hot_key(spark):
+import pytest
+
+
+@pytest.mark.parametrize("max_key_rows", [None, 100, 10_000])
+def test_ordered_scan_equals_plain_window_with_a_hot_key(spark, max_key_rows):
     rng = random.Random(3)
     rows = []
     for i in range(4000):
@@ -14,7 +18,8 @@ def test_ordered_scan_equals_plain_window_with_a_hot_key(spark):
                      rng.choice([None, True, False]), rng.choice([None, rng.randint(0, 9)])))
     df = spark.createDataFrame(rows, "k string, pos int, v int, flag boolean, m int")
     got = ordered_scan(df, "k", [F.col("pos").asc()], fill=["v"], running_max=["flag"],
-                       running_min=["m"], lead=["pos"], lag=["v"], chunks=7)
+                       running_min=["m"], lead=["pos"], lag=["v"], chunks=7,
+                       max_key_rows=max_key_rows)
     w = Window.partitionBy("k").orderBy("pos")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     expected = df.select("k", "pos", F.last("v", ignorenulls=True).over(run).alias("v"),

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from perilstack.config import DEFAULT_PARAMS
+from perilstack.functions.dates import ntz_literal
 from perilstack.operators.quality import freshness
 from perilstack.plans import actuarial, analytics, checks, extracts, loads, policy_history
 from perilstack.plans import staging
@@ -348,7 +349,7 @@ def events_incremental_merge(spark, data_dir):
     events = spark.read.parquet(f"{data_dir.rstrip('/')}/events.parquet")
     table = VersionedTable(spark, scratch_path(spark, "events"))
     lookback = dt.timedelta(days=3)
-    loads.load_events(events.where(F.col("ts") < F.lit(EVENTS_FIRST_LOAD_BEFORE)), table,
+    loads.load_events(events.where(F.col("ts") < ntz_literal(EVENTS_FIRST_LOAD_BEFORE)), table,
                       lookback)
     return loads.load_events(events, table, lookback)
 

@@ -57,3 +57,23 @@ def timestamp_text(c: str | Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` text of a timestamp."""
     t = F.col(c) if isinstance(c, str) else c
     return F.date_format(t, "yyyy-MM-dd HH:mm:ss")
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp-without-time-zone literal from a Python datetime, built
+    from its text so that no time zone (session or process) is applied."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def ntz_micros(c: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone.
+
+    Computed from the date and time fields, which ignore the session time
+    zone; casting to a zoned timestamp would shift wall-clock times inside a
+    daylight-saving gap and break their order.
+    """
+    t = F.col(c) if isinstance(c, str) else c
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = (F.hour(t) * 3600 + F.minute(t) * 60).cast("bigint")
+    micros_in_minute = (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+    return days * 86_400_000_000 + seconds * 1_000_000 + micros_in_minute

@@ -21,14 +21,17 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from perilstack.functions.dates import ntz_micros
+
 _FAR_DATE = "9999-12-31"
 
 
 def _descending(col: Column, dtype: DataType) -> Column:
     """A value that sorts ascending in the opposite order of ``col``."""
-    if isinstance(dtype, (TimestampNTZType, TimestampType)):
-        far = F.lit(_FAR_DATE + " 00:00:00").cast(dtype)
-        return F.timestamp_diff("MICROSECOND", col, far)
+    if isinstance(dtype, TimestampNTZType):
+        return -ntz_micros(col)
+    if isinstance(dtype, TimestampType):
+        return -F.unix_micros(col)
     if isinstance(dtype, DateType):
         return F.datediff(F.lit(_FAR_DATE).cast("date"), col)
     if isinstance(dtype, BooleanType):

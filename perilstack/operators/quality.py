@@ -19,6 +19,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from perilstack.functions.dates import ntz_literal, ntz_micros
 from perilstack.functions.keys import KEY_SEPARATOR, NULL_TOKEN
 
 CHECK_COLUMNS = ["check_name", "failing_value", "n_rows"]
@@ -138,9 +139,10 @@ def freshness(df: DataFrame, feed: str, loaded_at: str, now: dt.datetime,
     'error' beyond ``error_after``, else 'warn' beyond ``warn_after``, else
     'pass'.  A table with no arrival time at all is an error.
     """
-    now_lit = F.lit(now).cast("timestamp_ntz")
     latest = df.agg(F.max(loaded_at).alias("max_loaded_at"))
-    age = F.timestamp_diff("SECOND", F.col("max_loaded_at"), now_lit).cast("bigint")
+    # Whole seconds, truncated toward zero, from wall-clock fields (no zone).
+    age = ((ntz_micros(ntz_literal(now)) - ntz_micros("max_loaded_at")) / 1_000_000) \
+        .cast("bigint")
     status = F.when(F.col("max_loaded_at").isNull(), F.lit("error"))
     if error_after is not None:
         status = status.when(age > int(error_after.total_seconds()), F.lit("error"))

@@ -42,3 +42,19 @@ def test_floor_and_flag_keeps_nulls(spark):
     got = [(r[0], r[1]) for r in df.select(value, flag).collect()]
     assert got == [(dt.date(2025, 1, 5), True), (dt.date(2025, 1, 9), False), (None, None),
                    (dt.date(2025, 1, 3), None)]
+
+
+def test_dedupe_order_ignores_session_time_zone(spark):
+    from perilstack.operators.dedupe import dedupe_latest
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2024-03-10 does not exist in New York; as a wall-clock time
+        # without zone it is still earlier than 03:10.
+        df = spark.createDataFrame(
+            [("k", dt.datetime(2024, 3, 10, 2, 30), "early"),
+             ("k", dt.datetime(2024, 3, 10, 3, 10), "late")],
+            "k string, t timestamp_ntz, v string")
+        assert dedupe_latest(df, "k", latest="t").first()["v"] == "late"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

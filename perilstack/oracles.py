@@ -9,6 +9,7 @@ compare each job with its statement.
 from __future__ import annotations
 
 from perilstack.plans import actuarial as a
+from perilstack.plans import analytics as n
 from perilstack.plans import intermediate as i
 from perilstack.plans import marts as m
 from perilstack.plans import policy_history as h
@@ -47,6 +48,7 @@ MODEL_SQL = {
     "paid_loss_triangle": a.PAID_LOSS_TRIANGLE_SQL,
     "incurred_loss_triangle": a.INCURRED_LOSS_TRIANGLE_SQL,
     "claim_reserve_history": a.CLAIM_RESERVE_HISTORY_SQL,
+    "customer_portfolio_by_line": n.CUSTOMER_PORTFOLIO_BY_LINE_SQL,
 }
 
 # Jobs tested against a statement (the internal models are left out).

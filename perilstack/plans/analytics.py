@@ -165,3 +165,21 @@ def volume_anomaly_monitor(installments: DataFrame, payments: DataFrame, lines:
         *keys, "value", "n_items", "trailing_mean", "trailing_stddev", z.alias("z_score"),
         F.coalesce((F.col("_history") >= min_history) & (F.abs(z) > threshold), F.lit(False))
         .alias("is_anomaly"))
+
+
+# DuckDB statement of the portfolio view, used to test it.
+CUSTOMER_PORTFOLIO_BY_LINE_SQL = """
+SELECT p.customer_id, p.product_line_code, c.customer_type, c.customer_name,
+       count(*) AS policy_count,
+       CAST(coalesce(sum(pr.w), 0) AS DECIMAL(38,2)) AS written_premium,
+       CAST(coalesce(sum(pr.e), 0) AS DECIMAL(38,2)) AS earned_premium,
+       CAST(coalesce(sum(cl.n), 0) AS BIGINT) AS claim_count,
+       CAST(coalesce(sum(cl.inc), 0) AS DECIMAL(38,2)) AS incurred_loss
+FROM stg_policies p
+LEFT JOIN (SELECT policy_id, sum(written_premium) AS w, sum(earned_premium) AS e
+           FROM fct_premium_earned GROUP BY policy_id) pr ON p.policy_id = pr.policy_id
+LEFT JOIN (SELECT policy_id, count(*) AS n, sum(incurred_loss) AS inc
+           FROM (SELECT DISTINCT claim_id, policy_id, incurred_loss FROM fct_claims)
+           GROUP BY policy_id) cl ON p.policy_id = cl.policy_id
+LEFT JOIN dim_customer c ON p.customer_id = c.customer_id
+GROUP BY p.customer_id, p.product_line_code, c.customer_type, c.customer_name"""

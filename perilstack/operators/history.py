@@ -48,13 +48,6 @@ def collapse_changes(rows: DataFrame, key: str, order: Sequence[Column],
             .drop("_pos", *[f"_prev_{c}" for c in check_cols]))
 
 
-def close_versions(versions: DataFrame, key: str, valid_from: str = "valid_from",
-                   valid_to: str = "valid_to") -> DataFrame:
-    """Set each version's ``valid_to`` to the next version's ``valid_from``."""
-    w = Window.partitionBy(key).orderBy(F.col(valid_from).asc_nulls_last())
-    return versions.withColumn(valid_to, F.lead(valid_from).over(w))
-
-
 def scd2_from_samples(samples: DataFrame, key: str, sample_col: str,
                       check_cols: Sequence[str], updated_at: str) -> DataFrame:
     """History recorded by snapshots taken at each ``sample_col`` value.

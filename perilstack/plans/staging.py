@@ -21,7 +21,7 @@ from perilstack.sqltext import dollars_sql, latest_sql, parse_date_sql
 
 
 def stg_product_lines(raw: DataFrame) -> DataFrame:
-    """Product line reference data: trimmed, typed, not deduplicated."""
+    """Product line lookup data: trimmed, typed, not deduplicated."""
     return raw.select(
         clean_code("product_line_code").alias("product_line_code"),
         clean_text("product_line_name").alias("product_line_name"),

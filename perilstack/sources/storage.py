@@ -55,10 +55,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created itself in the same run."""
-    fs, jpath = _fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -60,15 +61,38 @@ def upstream(table: str, graph: dict[str, list[str]] = BUILD_GRAPH) -> set[str]:
     return seen
 
 
-def materialize_all(w, root: str, names: Sequence[str] = tuple(BUILD_GRAPH)):
-    """Write each table below ``root`` in build order, each one computed from
-    the tables already written (a full rebuild replaces earlier outputs).
-    Returns a warehouse whose tables read the written copies."""
+def build_levels(names: Sequence[str], graph: dict[str, list[str]] = BUILD_GRAPH
+                 ) -> list[list[str]]:
+    """``names`` grouped so that every table comes after the tables it reads."""
+    levels: list[list[str]] = []
+    placed: set[str] = set()
+    todo = list(names)
+    while todo:
+        ready = [n for n in todo if all(d in placed or d not in todo for d in graph[n])]
+        levels.append(ready)
+        placed.update(ready)
+        todo = [n for n in todo if n not in placed]
+    return levels
+
+
+def materialize_all(w, root: str, names: Sequence[str] = tuple(BUILD_GRAPH), threads: int = 8):
+    """Write each table below ``root``, each computed from the tables already
+    written (a full rebuild replaces earlier outputs).  Tables of one level of
+    the build graph are independent and are submitted as concurrent Spark
+    jobs.  Returns the warehouse, its tables now reading the written copies."""
     spark = w.spark
-    for name in names:
+    for name in ("stg_product_lines", "product_lines"):
+        getattr(w, name)
+
+    def write(name: str) -> tuple[str, str]:
         path = f"{root.rstrip('/')}/{name}"
         getattr(w, name).write.mode("overwrite").parquet(path)
-        w.override(name, spark.read.parquet(path))
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for level in build_levels(names):
+            for name, path in pool.map(write, level):
+                w.override(name, spark.read.parquet(path))
     return w
 
 

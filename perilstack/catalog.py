@@ -409,6 +409,11 @@ def chain_ladder_ibnr(spark, data_dir):
     return actuarial.chain_ladder_ibnr(w.paid_loss_triangle, w.fct_claims)
 
 
+def reserve_development_by_line(spark, data_dir):
+    """Case reserve and open claims per product line at each month-end."""
+    return _wh(spark, data_dir).reserve_development_by_line
+
+
 def claim_reserve_history(spark, data_dir):
     """Type 2 history of claim status, reserve and close date."""
     return _wh(spark, data_dir).claim_reserve_history

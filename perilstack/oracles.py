@@ -49,6 +49,7 @@ MODEL_SQL = {
     "incurred_loss_triangle": a.INCURRED_LOSS_TRIANGLE_SQL,
     "claim_reserve_history": a.CLAIM_RESERVE_HISTORY_SQL,
     "customer_portfolio_by_line": n.CUSTOMER_PORTFOLIO_BY_LINE_SQL,
+    "reserve_development_by_line": a.RESERVE_DEVELOPMENT_BY_LINE_SQL,
 }
 
 # Jobs tested against a statement (the internal models are left out).

@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from perilstack.functions.calendar import month_starts
+from perilstack.functions.calendar import last_day, month_starts
 from perilstack.operators.dedupe import dedupe_latest
 from perilstack.operators.scan import ordered_scan
 
@@ -248,3 +248,64 @@ FROM (SELECT *, lag(claim_status) OVER w AS _s, lag(case_reserve) OVER w AS _r,
       WINDOW w AS (PARTITION BY claim_id ORDER BY _loaded_at ASC NULLS FIRST, {_DESC_HEADER_ORDER}))
 WHERE _pos = 1 OR claim_status IS DISTINCT FROM _s OR case_reserve IS DISTINCT FROM _r
    OR closed_date IS DISTINCT FROM _c"""
+
+
+def reserve_development_by_line(history: DataFrame, claims: DataFrame, lines: DataFrame,
+                                start: dt.date, end: dt.date) -> DataFrame:
+    """Case reserve per product line at every month-end, with its movement.
+
+    The reserve of a claim at month-end M is that of its header version in
+    force at the end of day M (from the claim reserve history); open claims
+    count the versions whose status is OPEN.  Each version is spread to the
+    month-ends it covers (an explode bounded by the number of months), summed
+    per line and month-end, and zero-filled over lines x month-ends.
+    ``claims`` maps claim ids to product lines (the enriched claims: known
+    policies, reported by the reporting date).
+    """
+    first_me = F.last_day(F.lit(month_starts(start, end)[0]))
+    last_me = F.last_day(F.lit(month_starts(start, end)[-1]))
+    valid_day = F.to_date("valid_from")
+    # Month-ends M with valid_from < M + 1 day <= valid_to, i.e. from the
+    # version's first day to the day before it ends.
+    lo = F.greatest(F.last_day(valid_day), first_me)
+    until = F.date_sub(F.to_date("valid_to"), 1)
+    hi = F.when(F.col("valid_to").isNull(), last_me).otherwise(
+        F.least(F.when(F.last_day(until) == until, until)
+                .otherwise(F.date_sub(F.trunc(until, "month"), 1)), last_me))
+    months = F.when(lo <= hi, F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"),
+                                         F.expr("INTERVAL 1 MONTH")))
+    per_month = (history.join(claims.select("claim_id", "product_line_code"), "claim_id", "inner")
+                 .withColumn("_m", F.explode(months))
+                 .groupBy("product_line_code", F.last_day("_m").alias("month_end"))
+                 .agg(F.count(F.when(F.col("claim_status") == "OPEN", 1)).alias("open_claims"),
+                      F.sum("case_reserve").cast(MONEY).alias("case_reserve")))
+    grid = lines.select("product_line_code").withColumn(
+        "month_end", F.explode(F.array(*[F.lit(last_day(m)) for m in month_starts(start, end)])))
+    w = Window.partitionBy("product_line_code").orderBy("month_end")
+    zero = F.lit(0).cast(MONEY)
+    filled = (grid.join(per_month, ["product_line_code", "month_end"], "left")
+              .select("product_line_code", "month_end",
+                      F.coalesce("open_claims", F.lit(0).cast("bigint")).alias("open_claims"),
+                      F.coalesce("case_reserve", zero).alias("case_reserve")))
+    return filled.withColumn(
+        "reserve_movement",
+        (F.col("case_reserve") - F.coalesce(F.lag("case_reserve").over(w), zero)).cast(MONEY))
+
+
+RESERVE_DEVELOPMENT_BY_LINE_SQL = """
+SELECT product_line_code, month_end, open_claims, case_reserve,
+       CAST(case_reserve - coalesce(lag(case_reserve) OVER (PARTITION BY product_line_code
+            ORDER BY month_end), 0) AS DECIMAL(38,2)) AS reserve_movement
+FROM (SELECT g.product_line_code, g.month_end,
+             count(*) FILTER (WHERE h.claim_status = 'OPEN') AS open_claims,
+             CAST(coalesce(sum(h.case_reserve), 0) AS DECIMAL(38,2)) AS case_reserve
+      FROM (SELECT l.product_line_code, CAST(last_day(CAST(d AS DATE)) AS DATE) AS month_end
+            FROM stg_product_lines l
+            CROSS JOIN generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)
+                 AS t(d)) g
+      LEFT JOIN (SELECT r.*, e.product_line_code FROM claim_reserve_history r
+                 JOIN claims_enriched e ON r.claim_id = e.claim_id) h
+        ON h.product_line_code = g.product_line_code
+       AND h.valid_from < CAST(g.month_end + INTERVAL 1 DAY AS TIMESTAMP)
+       AND (h.valid_to IS NULL OR h.valid_to >= CAST(g.month_end + INTERVAL 1 DAY AS TIMESTAMP))
+      GROUP BY g.product_line_code, g.month_end)"""

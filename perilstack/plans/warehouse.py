@@ -211,6 +211,13 @@ class Warehouse:
     def claim_reserve_history(self) -> DataFrame:
         return actuarial.claim_reserve_history(self.claim_headers)
 
+    @cached_property
+    def reserve_development_by_line(self) -> DataFrame:
+        p = self.params
+        return actuarial.reserve_development_by_line(
+            self.claim_reserve_history, self.claims_enriched, self.product_lines,
+            p.report_start, p.as_of)
+
     @cached_property
     def claims_aging_month_end_series(self) -> DataFrame:
         p = self.params

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from perilstack.config import DEFAULT_PARAMS
 from perilstack.functions.dates import ntz_literal
-from perilstack.operators.quality import freshness
+from perilstack.operators.quality import freshness, freshness_sql
 from perilstack.plans import actuarial, analytics, checks, extracts, loads, policy_history
 from perilstack.plans import staging
 from perilstack.plans.build import build_warehouse, compare_by_key, land_feeds
@@ -315,6 +315,18 @@ FRESHNESS_CLOCK = dt.datetime(2026, 1, 3)
 EVENTS_FRESHNESS_CLOCK = dt.datetime(2024, 2, 3)
 
 
+def source_freshness_sql() -> str:
+    """DuckDB statement of ``source_freshness``, used to test it."""
+    return " UNION ALL ".join(
+        freshness_sql(feed, feed, "_loaded_at", FRESHNESS_CLOCK, dt.timedelta(days=warn),
+                      dt.timedelta(days=err))
+        for feed, (warn, err) in FEED_FRESHNESS.items())
+
+
+EVENTS_FRESHNESS_SQL = freshness_sql("events", "events", "ts", EVENTS_FRESHNESS_CLOCK,
+                                     dt.timedelta(days=2), dt.timedelta(days=7))
+
+
 def source_freshness(spark, data_dir):
     """Staleness grade of each raw feed at the freshness clock time."""
     graded = [freshness(scan_raw_table(spark, feed, data_dir), feed, "_loaded_at",

@@ -151,3 +151,18 @@ def freshness(df: DataFrame, feed: str, loaded_at: str, now: dt.datetime,
     status = status.otherwise(F.lit("pass"))
     return latest.select(F.lit(feed).alias("feed"), "max_loaded_at", age.alias("age_seconds"),
                          status.alias("status"))
+
+
+def freshness_sql(table: str, feed: str, loaded_at: str, now: dt.datetime,
+                  warn_after: dt.timedelta | None, error_after: dt.timedelta | None) -> str:
+    """DuckDB statement of ``freshness``, used to test it."""
+    age = (f"CAST(trunc((epoch_us(TIMESTAMP '{now.isoformat(sep=' ')}') - epoch_us(m)) "
+           f"/ 1000000) AS BIGINT)")
+    grades = "WHEN m IS NULL THEN 'error' "
+    if error_after is not None:
+        grades += f"WHEN {age} > {int(error_after.total_seconds())} THEN 'error' "
+    if warn_after is not None:
+        grades += f"WHEN {age} > {int(warn_after.total_seconds())} THEN 'warn' "
+    return (f"SELECT '{feed}' AS feed, m AS max_loaded_at, {age} AS age_seconds, "
+            f"CASE {grades}ELSE 'pass' END AS status "
+            f"FROM (SELECT max({loaded_at}) AS m FROM {table})")

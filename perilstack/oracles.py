@@ -9,7 +9,10 @@ compare each job with its statement.
 from __future__ import annotations
 
 from perilstack.plans import actuarial as a
+from perilstack import catalog as c
 from perilstack.plans import analytics as n
+from perilstack.plans import extracts as e
+from perilstack.plans import loads as ld
 from perilstack.plans import intermediate as i
 from perilstack.plans import marts as m
 from perilstack.plans import policy_history as h
@@ -50,6 +53,14 @@ MODEL_SQL = {
     "claim_reserve_history": a.CLAIM_RESERVE_HISTORY_SQL,
     "customer_portfolio_by_line": n.CUSTOMER_PORTFOLIO_BY_LINE_SQL,
     "reserve_development_by_line": a.RESERVE_DEVELOPMENT_BY_LINE_SQL,
+    "loss_ratio_by_product_line": e.LOSS_RATIO_BY_PRODUCT_LINE_SQL,
+    "loss_ratio_recent": e.LOSS_RATIO_RECENT_SQL,
+    "claims_aging_nonempty": e.CLAIMS_AGING_NONEMPTY_SQL,
+    "policy_history_example": e.POLICY_HISTORY_EXAMPLE_SQL,
+    "mart_row_counts": e.MART_ROW_COUNTS_SQL,
+    "events_dedupe_latest": ld.EVENTS_DEDUPE_LATEST_SQL,
+    "events_freshness": c.EVENTS_FRESHNESS_SQL,
+    "source_freshness": c.source_freshness_sql(),
 }
 
 # Jobs tested against a statement (the internal models are left out).

@@ -31,22 +31,29 @@ def build_session(master: str | None = None, app_name: str = "perilstack",
     return builder.getOrCreate()
 
 
+# Private folder of a single-machine session without a checkpoint setting,
+# one per application.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs write lineage cuts, table versions and stream progress below it, so
     that every executor and a restarted driver can see them.  The setting is
-    read from the session; callers that run without one (tests) must set it.
+    read from the session; on a cluster it must name shared storage.  A local
+    session without it gets one private temporary folder, which all of its
+    executor threads share.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        context = spark.sparkContext
+        if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-        # A single-machine session has no shared storage: a private folder
-        # of this process is shared by all of its executors.
-        path = tempfile.mkdtemp(prefix="perilstack-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        app = context.applicationId
+        if app not in _LOCAL_FOLDERS:
+            _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="perilstack-")
+        path = _LOCAL_FOLDERS[app]
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 

@@ -28,6 +28,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, learnab
     picked = (labels.where(learnable & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.min(label).cast("double").alias("y"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
+    return texts_of(documents, picked, max_chars)
+
+
+def texts_of(documents: DataFrame, picked: DataFrame, max_chars: int = MAX_CHARS) -> pa.Table:
+    """Texts of at most ``max_chars`` characters of the few documents in ``picked``."""
     texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
     return (texts.join(F.broadcast(picked), "doc_id").toArrow()
             .sort_by([("doc_id", "ascending"), ("text", "ascending")]))

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perilstack.llm.contamination import find_contamination
 from perilstack.llm.labelled import id_hash
+from perilstack.llm.language import detect_languages
 from perilstack.llm.licenses import find_licenses
+from perilstack.llm.near_duplicates import near_duplicate_classes
 from perilstack.llm.quality import GOOD_FROM, score_quality
 from perilstack.llm.topk import exact_top_k, scaled_to_integers
 from perilstack.llm.toxicity import TOXIC_FROM, score_toxicity
@@ -50,3 +53,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in every document."""
     return find_licenses(_table(spark, folder, "documents"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page."""
+    return detect_languages(_table(spark, folder, "pages"), _table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in every document, up to a few edits."""
+    return find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates of every document."""
+    return near_duplicate_classes(_table(spark, folder, "documents"))

@@ -15,6 +15,7 @@ from perilstack.llm.language import detect_languages
 from perilstack.llm.licenses import find_licenses
 from perilstack.llm.near_duplicates import near_duplicate_classes
 from perilstack.llm.quality import GOOD_FROM, score_quality
+from perilstack.llm.repeats import remove_repeats
 from perilstack.llm.topk import exact_top_k, scaled_to_integers
 from perilstack.llm.toxicity import TOXIC_FROM, score_toxicity
 
@@ -68,3 +69,10 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicates of every document."""
     return near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without strings of 100 bytes seen earlier."""
+    return remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))

@@ -1,8 +1,10 @@
-"""Connected components of a graph that is too large for one machine."""
+"""Links between members of buckets, and connected components of the links."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilstack.session import cut_lineage
@@ -42,3 +44,34 @@ def _each(table: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
 
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Verified links (``a``, ``b``) that connect the similar members of each bucket.
+
+    ``members`` has ``bucket`` and ``doc_id``; ``verify`` adds ``similar`` to pairs
+    ``a``, ``b``.  Members are compared with the first one of their bucket, those
+    unlike it with the first two of the rest, and so on with twice as many,
+    until each member is like one of them or has been one itself.
+    """
+    links, n_leaders = [], 1
+    while not members.isEmpty():
+        order = Window.partitionBy("bucket").orderBy("doc_id")
+        leaders = (members.withColumn("place", F.row_number().over(order))
+                   .where(F.col("place") <= n_leaders)
+                   .select("bucket", F.col("doc_id").alias("b")))
+        tested = (members.withColumnRenamed("doc_id", "a").join(leaders, "bucket"))
+        pairs = tested.where("a > b").select("a", "b").distinct()
+        verdicts = cut_lineage(verify(pairs))
+        links.append(verdicts.where("similar").select("a", "b"))
+        settled = (tested.join(verdicts, ["a", "b"], "left")
+                   .groupBy("bucket", "a").agg(F.max(F.coalesce("similar", F.col("a") == F.col("b")))
+                                               .alias("settled")))
+        rest = settled.where("not settled").select("bucket", F.col("a").alias("doc_id"))
+        alone = rest.groupBy("bucket").agg(F.count("doc_id").alias("n")).where("n > 1")
+        members = cut_lineage(rest.join(alone, "bucket").select("bucket", "doc_id"))
+        n_leaders *= 2
+    none = members.select(F.col("bucket").alias("a"), F.col("doc_id").alias("b"))
+    for part in links:
+        none = none.union(part)
+    return none

@@ -43,28 +43,32 @@ COUNTRY_LANGUAGES = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es",
                      "uk": "en", "us": "en", "au": "en", "ie": "en"}
 
 
-def _features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text index and table slot of every word and of every three-byte word ending."""
+def text_features(data: np.ndarray, bounds: np.ndarray
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text index and table slot of every word and three-byte word ending; words per text."""
     words = find_words(data, bounds)
     longer = words.end - words.start > 3
     end = words.end[longer]
     endings = mix(range_hashes(fold_case(data), end - 3, end))
     slots = np.concatenate([words.hash, endings]) >> np.uint64(64 - TABLE_BITS)
-    return np.concatenate([words.text, words.text[longer]]), slots.astype(np.int64)
+    return (np.concatenate([words.text, words.text[longer]]), slots.astype(np.int64),
+            np.bincount(words.text, minlength=len(bounds) - 1))
 
 
-def fit_text_model(documents: DataFrame, max_documents: int = MAX_DOCUMENTS,
-                   max_chars: int = MAX_CHARS) -> tuple[list[str], np.ndarray]:
-    """Languages, and log likelihood of every slot in each language."""
-    picked = (documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.min("lang").alias("lang"))
+def fit_text_model(documents: DataFrame, label: str = "lang",
+                   max_documents: int = MAX_DOCUMENTS, max_chars: int = MAX_CHARS
+                   ) -> tuple[list[str], np.ndarray]:
+    """Sorted labels (languages), and log likelihood of every slot under each label."""
+    picked = (documents.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+              .groupBy("doc_id").agg(F.min(label).alias("y"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
     sample = texts_of(documents, picked, max_chars)
-    languages = sorted(set(sample["lang"].to_pylist()))
+    labels = sample["y"].to_pylist()
+    languages = sorted(set(labels))
     counts = np.full((len(languages), 1 << TABLE_BITS), 0.5)
-    which = np.array([languages.index(x) for x in sample["lang"].to_pylist()], dtype=np.int64)
+    which = np.array([languages.index(x) for x in labels], dtype=np.int64)
     for first, data, bounds in text_chunks(sample["text"].combine_chunks()):
-        text, slot = _features(data, bounds)
+        text, slot, _ = text_features(data, bounds)
         np.add.at(counts, (which[first + text], slot), 1)
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
@@ -92,7 +96,7 @@ def detect_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
             column = batch.column(batch.num_columns - 1)
             scores = np.zeros((batch.num_rows, len(weights)))
             for first, data, bounds in text_chunks(column):
-                text, slot = _features(data, bounds)
+                text, slot, _ = text_features(data, bounds)
                 for i, row in enumerate(weights):
                     scores[first:first + len(bounds) - 1, i] = np.bincount(
                         text, weights=row[slot], minlength=len(bounds) - 1)

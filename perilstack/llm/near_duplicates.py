@@ -36,11 +36,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilstack.llm.arrays import find_words, mix, shingles, text_chunks
-from perilstack.llm.components import connected_components
+from perilstack.llm.components import connected_components, link_buckets
 from perilstack.session import cut_lineage
 
 SIMILAR_FROM = 0.8
@@ -187,7 +187,7 @@ def similarity(left: pa.Array, right: pa.Array, rarity: Rarity) -> np.ndarray:
     return np.maximum(common / np.maximum(total - common, 1e-12), same / np.maximum(either, 1))
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, rarity: Broadcast) -> DataFrame:
+def verify_pairs(pairs: DataFrame, texts: DataFrame, rarity: Broadcast) -> DataFrame:
     """``a``, ``b`` and ``similar`` for pairs of documents."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare = Rarity(*rarity.value)
@@ -214,27 +214,7 @@ def find_links(sketches: DataFrame, documents: DataFrame, rarity: Broadcast) ->
     members = cut_lineage(members.join(shared, "bucket").select("bucket", "doc_id"))
     texts = cut_lineage(documents.join(members.select("doc_id").distinct(), "doc_id")
                         .select("doc_id", "text"))
-    links, n_leaders = [], 1
-    while not members.isEmpty():
-        order = Window.partitionBy("bucket").orderBy("doc_id")
-        leaders = (members.withColumn("place", F.row_number().over(order))
-                   .where(F.col("place") <= n_leaders)
-                   .select("bucket", F.col("doc_id").alias("b")))
-        tested = (members.withColumnRenamed("doc_id", "a").join(leaders, "bucket"))
-        pairs = tested.where("a > b").select("a", "b").distinct()
-        verdicts = cut_lineage(_verify(pairs, texts, rarity))
-        links.append(verdicts.where("similar").select("a", "b"))
-        settled = (tested.join(verdicts, ["a", "b"], "left")
-                   .groupBy("bucket", "a").agg(F.max(F.coalesce("similar", F.col("a") == F.col("b")))
-                                               .alias("settled")))
-        rest = settled.where("not settled").select("bucket", F.col("a").alias("doc_id"))
-        alone = rest.groupBy("bucket").agg(F.count("doc_id").alias("n")).where("n > 1")
-        members = cut_lineage(rest.join(alone, "bucket").select("bucket", "doc_id"))
-        n_leaders *= 2
-    none = members.select(F.col("bucket").alias("a"), F.col("doc_id").alias("b"))
-    for part in links:
-        none = none.union(part)
-    return none
+    return link_buckets(members, lambda pairs: verify_pairs(pairs, texts, rarity))
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:

@@ -185,3 +185,19 @@ def score_quality(documents: DataFrame, labels: DataFrame, learnable: Column) ->
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         score, "doc_id long, score double, good_share double, n_lines long, n_bad_lines long")
+
+
+def keep_good(documents: DataFrame, labels: DataFrame, learnable: Column,
+              threshold: float = GOOD_FROM) -> DataFrame:
+    """The documents that score ``threshold`` or more, with their columns, in one pass."""
+    model = fit_quality_texts(labelled_sample(documents, labels, "quality", learnable))
+    place = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, bounds in text_chunks(batch.column(place), CHUNK_BYTES):
+                share, size, _, _ = model.good_shares(data, bounds)
+                good = pa.array(model.score(share, size) >= threshold)
+                yield batch.slice(first, len(share)).filter(good)
+
+    return documents.mapInArrow(keep, documents.schema)

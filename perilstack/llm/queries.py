@@ -13,7 +13,9 @@ from perilstack.llm.contamination import find_contamination
 from perilstack.llm.labelled import id_hash
 from perilstack.llm.language import detect_languages
 from perilstack.llm.licenses import find_licenses
+from perilstack.llm.mixing import mixing_rates
 from perilstack.llm.near_duplicates import near_duplicate_classes
+from perilstack.llm.passages import repeated_paragraphs
 from perilstack.llm.quality import GOOD_FROM, score_quality
 from perilstack.llm.repeats import remove_repeats
 from perilstack.llm.topk import exact_top_k, scaled_to_integers
@@ -73,6 +75,17 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without strings of 100 bytes seen earlier."""
-    return remove_repeats(_table(spark, folder, "documents")).select(
-        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans",
-        F.sha2("kept", 256).alias("kept_sha256"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return (remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+            .select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.length("kept")).alias("n_removed"),
+                    "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def document_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that languages meet their target shares."""
+    return mixing_rates(_table(spark, folder, "documents"))
+
+
+def repeated_paragraph_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of a document that has an earlier one like it."""
+    return repeated_paragraphs(_table(spark, folder, "documents"))

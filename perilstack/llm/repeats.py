@@ -35,9 +35,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from perilstack.llm.arrays import mix, range_hashes, text_chunks
 from perilstack.session import scratch_path
@@ -305,39 +305,45 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return settled.union(compared)
 
 
-def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove the spans from each text."""
-    for batch in batches:
-        sizes, spans, kept = [], [], []
-        for text, ranges in zip(batch.column(1), batch.column(2), strict=True):
-            data = np.frombuffer(text.as_buffer(), dtype=np.uint8) if text.is_valid else np.zeros(0, np.uint8)
-            count = 0
-            if ranges.is_valid and len(ranges.values):
-                start = ranges.values.field("start").to_numpy()
-                end = start + ranges.values.field("size").to_numpy()
-                edge = np.zeros(len(data) + 1, dtype=np.int64)
-                np.add.at(edge, np.minimum(start, len(data)), 1)
-                np.add.at(edge, np.minimum(end, len(data)), -1)
-                gone = np.cumsum(edge[:-1]) > 0
-                count = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                data = data[~gone]
-            sizes.append(len(data))
-            spans.append(count)
-            kept.append(data.tobytes())
-        yield pa.record_batch(
-            [batch.column(0), pc.binary_length(pc.fill_null(batch.column(1), b"")).cast(pa.int64()),
-             pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-            names=["doc_id", "n_bytes", "n_spans", "kept"])
+def _without_spans(text: pa.Scalar, spans: pa.Scalar) -> tuple[bytes, int]:
+    """Remaining bytes of a text, and the number of runs removed."""
+    data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.zeros(0, np.uint8)
+    if not spans.is_valid or len(data) == 0:
+        return data.tobytes(), 0
+    start = spans.values.field("start").to_numpy()
+    end = start + spans.values.field("size").to_numpy()
+    edge = np.zeros(len(data) + 1, dtype=np.int64)
+    np.add.at(edge, np.minimum(start, len(data)), 1)
+    np.add.at(edge, np.minimum(end, len(data)), -1)
+    gone = np.cumsum(edge[:-1]) > 0
+    return data[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Every document without its repeated strings.
 
-    Returns ``doc_id``, ``n_bytes`` of the text, ``n_spans`` removed and the
-    remaining bytes ``kept``, which may cut a character in two.
+    Adds to the columns of ``documents`` the remaining bytes ``kept``, which may
+    start or end inside a character, and the number of runs removed, ``n_spans``.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     spans = (repeated_spans(texts.where("doc_id is not null")).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("start", "size")).alias("spans")))
-    return (texts.join(spans, "doc_id", "left").select("doc_id", F.col("text").cast("binary"), "spans")
-            .mapInArrow(_keep_rest, "doc_id long, n_bytes long, n_spans long, kept binary"))
+             .agg(F.collect_list(F.struct("start", "size")).alias("removed_spans")))
+    place = documents.columns.index("text")
+
+    def keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column(place).cast(pa.binary()), batch.column(batch.num_columns - 1),
+                        strict=True)
+            kept, runs = [], []
+            for text, ranges in pairs:
+                rest, count = _without_spans(text, ranges)
+                kept.append(rest)
+                runs.append(count)
+            yield pa.record_batch(
+                [*batch.columns[:-1], pa.array(kept, pa.binary()), pa.array(runs, pa.int64())],
+                names=[*batch.schema.names[:-1], "kept", "n_spans"])
+
+    schema = StructType([*documents.schema.fields, StructField("kept", BinaryType()),
+                         StructField("n_spans", LongType())])
+    return (documents.join(spans, "doc_id", "left").select(*documents.columns, "removed_spans")
+            .mapInArrow(keep_rest, schema))

@@ -50,27 +50,34 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -
     """Verified links (``a``, ``b``) that connect the similar members of each bucket.
 
     ``members`` has ``bucket`` and ``doc_id``; ``verify`` adds ``similar`` to pairs
-    ``a``, ``b``.  Members are compared with the first one of their bucket, those
-    unlike it with the first two of the rest, and so on with twice as many,
-    until each member is like one of them or has been one itself.
+    ``a``, ``b``.  Members are compared with the most central one of their bucket,
+    those unlike it with the eight most central of the rest, and so on with eight
+    times as many, until each member is like one of them or has been one itself.
+    Central are members whose buckets hold the most others: a text shares more
+    with its edited copies than they do with each other.
     """
+    def shared(table: DataFrame) -> DataFrame:
+        """Members that are not alone in their bucket."""
+        sizes = table.groupBy("bucket").agg(F.count("doc_id").alias("n")).where("n > 1")
+        return table.join(sizes, "bucket")
+
+    met = shared(members)
+    central = met.groupBy("doc_id").agg((-F.sum("n")).alias("rank"))
+    members = cut_lineage(met.join(central, "doc_id").select("bucket", "doc_id", "rank"))
     links, n_leaders = [], 1
     while not members.isEmpty():
-        order = Window.partitionBy("bucket").orderBy("doc_id")
+        order = Window.partitionBy("bucket").orderBy("rank", "doc_id")
         leaders = (members.withColumn("place", F.row_number().over(order))
                    .where(F.col("place") <= n_leaders)
                    .select("bucket", F.col("doc_id").alias("b")))
-        tested = (members.withColumnRenamed("doc_id", "a").join(leaders, "bucket"))
-        pairs = tested.where("a > b").select("a", "b").distinct()
-        verdicts = cut_lineage(verify(pairs))
+        tested = members.withColumnRenamed("doc_id", "a").join(leaders, "bucket")
+        verdicts = cut_lineage(verify(tested.where("a != b").select("a", "b").distinct()))
         links.append(verdicts.where("similar").select("a", "b"))
-        settled = (tested.join(verdicts, ["a", "b"], "left")
-                   .groupBy("bucket", "a").agg(F.max(F.coalesce("similar", F.col("a") == F.col("b")))
-                                               .alias("settled")))
-        rest = settled.where("not settled").select("bucket", F.col("a").alias("doc_id"))
-        alone = rest.groupBy("bucket").agg(F.count("doc_id").alias("n")).where("n > 1")
-        members = cut_lineage(rest.join(alone, "bucket").select("bucket", "doc_id"))
-        n_leaders *= 2
+        rest = (tested.join(verdicts, ["a", "b"], "left").groupBy("bucket", "a", "rank")
+                .agg(F.max(F.coalesce("similar", F.col("a") == F.col("b"))).alias("settled"))
+                .where("not settled").select("bucket", F.col("a").alias("doc_id"), "rank"))
+        members = cut_lineage(shared(rest).select("bucket", "doc_id", "rank"))
+        n_leaders *= 8
     none = members.select(F.col("bucket").alias("a"), F.col("doc_id").alias("b"))
     for part in links:
         none = none.union(part)

@@ -18,10 +18,9 @@ shingles frequent, so a pair also counts as similar if the unweighted
 similarity of its shingle sets reaches the threshold.
 
 Copies of one text are first reduced to one representative.  Candidates are not
-paired with each other: the members of a band's bucket are compared with its
-first document, those unlike it with the first two of the rest, and so on with
-twice as many each time, until each member is like one of them or has been one
-itself.  Weights of similar documents differ by less than the threshold, so
+paired with each other: the members of a band's bucket are compared with its most
+central document, those unlike it with the two most central of the rest, and so
+on (see ``link_buckets``).  Weights of similar documents differ by less than the threshold, so
 buckets are split by weight first, with overlap.
 
 Defined cases: a text without words (NULL, empty, punctuation) is a class of its
@@ -205,8 +204,9 @@ def verify_pairs(pairs: DataFrame, texts: DataFrame, rarity: Broadcast) -> DataF
 def find_links(sketches: DataFrame, documents: DataFrame, rarity: Broadcast) -> DataFrame:
     """Links between similar texts, one document standing for each text."""
     size_class = F.floor(F.log("weight") / -F.log(F.lit(SIMILAR_FROM)))
-    members = (sketches.groupBy("copy").agg(F.min(F.struct("doc_id", "weight", "bands")).alias("x"))
-               .select("x.*")
+    single = (sketches.groupBy("copy").agg(F.min(F.struct("doc_id", "weight", "bands")).alias("x"))
+              .select("x.*"))
+    members = (single
                .select("doc_id", F.explode(F.array(size_class, size_class + 1)).alias("class"), "bands")
                .select("doc_id", "class", F.posexplode("bands").alias("band", "key"))
                .select("doc_id", F.xxhash64("class", "band", "key").alias("bucket")))

@@ -2,12 +2,14 @@
 
 They are written independently of the Spark jobs (for example ``row_number``
 dedupe instead of an aggregate, a month-end join instead of an explode,
-integer-cent rounding) and run over views named like the raw feeds.  Tests
+integer-cent rounding) and run over views named like the tables they read.  Tests
 compare each job with its statement.
 """
 
 from __future__ import annotations
 
+import re
+
 from perilstack.plans import actuarial as a
 from perilstack import catalog as c
 from perilstack.plans import analytics as n
@@ -21,30 +23,17 @@ from perilstack.sqltext import statement
 
 # Every model's statement over the tables it reads.
 MODEL_SQL = {
-    "stg_product_lines": s.STG_PRODUCT_LINES_SQL,
-    "stg_customers": s.STG_CUSTOMERS_SQL,
-    "stg_policies": s.STG_POLICIES_SQL,
-    "stg_policy_changes": s.STG_POLICY_CHANGES_SQL,
-    "stg_premiums": s.STG_PREMIUMS_SQL,
-    "claim_headers": s.CLAIM_HEADERS_SQL,
-    "stg_claims": s.STG_CLAIMS_SQL,
-    "stg_claim_payments": s.STG_CLAIM_PAYMENTS_SQL,
     "parse_feed_dates": s.PARSE_FEED_DATES_SQL,
     "policy_events": i.POLICY_EVENTS_SQL,
     "policy_versions": i.POLICY_VERSIONS_SQL,
     "policy_state_as_of": i.POLICY_STATE_AS_OF_SQL,
     "premium_earned_installments": i.PREMIUM_EARNED_INSTALLMENTS_SQL,
-    "claim_payment_totals": i.CLAIM_PAYMENT_TOTALS_SQL,
-    "claims_enriched": i.CLAIMS_ENRICHED_SQL,
     "month_end_states": h.MONTH_END_STATES_SQL,
     "policy_month_end_states": h.POLICY_MONTH_END_STATES_SQL,
     "policy_history_backfill": h.POLICY_HISTORY_BACKFILL_SQL,
     "in_force_by_line_month": h.IN_FORCE_BY_LINE_MONTH_SQL,
-    "dim_customer": m.DIM_CUSTOMER_SQL,
     "dim_policy": m.DIM_POLICY_SQL,
     "fct_premium_earned": m.FCT_PREMIUM_EARNED_SQL,
-    "fct_claims": m.FCT_CLAIMS_SQL,
-    "fct_claim_payments": m.FCT_CLAIM_PAYMENTS_SQL,
     "claims_aging": m.CLAIMS_AGING_SQL,
     "loss_ratio_monthly": m.LOSS_RATIO_MONTHLY_SQL,
     "triangle_cohort": a.TRIANGLE_COHORT_SQL,
@@ -53,21 +42,29 @@ MODEL_SQL = {
     "claim_reserve_history": a.CLAIM_RESERVE_HISTORY_SQL,
     "customer_portfolio_by_line": n.CUSTOMER_PORTFOLIO_BY_LINE_SQL,
     "reserve_development_by_line": a.RESERVE_DEVELOPMENT_BY_LINE_SQL,
-    "loss_ratio_by_product_line": e.LOSS_RATIO_BY_PRODUCT_LINE_SQL,
-    "loss_ratio_recent": e.LOSS_RATIO_RECENT_SQL,
-    "claims_aging_nonempty": e.CLAIMS_AGING_NONEMPTY_SQL,
-    "policy_history_example": e.POLICY_HISTORY_EXAMPLE_SQL,
     "mart_row_counts": e.MART_ROW_COUNTS_SQL,
     "events_dedupe_latest": ld.EVENTS_DEDUPE_LATEST_SQL,
     "events_freshness": c.EVENTS_FRESHNESS_SQL,
     "source_freshness": c.source_freshness_sql(),
 }
 
+# Tables that the statements read and that have no statement themselves.
+GIVEN_TABLES = ["stg_product_lines", "stg_customers", "stg_policies", "stg_policy_changes",
+                "stg_premiums", "claim_headers", "stg_claims", "stg_claim_payments",
+                "claim_payment_totals", "claims_enriched", "dim_customer", "fct_claims",
+                "fct_claim_payments"]
+
 # Jobs tested against a statement (the internal models are left out).
 TESTED_JOBS = [name for name in MODEL_SQL if name not in (
-    "claim_headers", "policy_events", "month_end_states", "triangle_cohort")]
+    "policy_events", "month_end_states", "triangle_cohort")]
 
 
 def oracle_queries() -> dict[str, str]:
-    """Job name -> full DuckDB statement over the raw feed views."""
+    """Job name -> full DuckDB statement over the raw feed views and ``GIVEN_TABLES``."""
     return {name: statement(name, MODEL_SQL) for name in TESTED_JOBS}
+
+
+def raw_table_queries() -> dict[str, str]:
+    """The statements that need the raw tables only."""
+    return {name: sql for name, sql in oracle_queries().items()
+            if not any(re.search(rf"\b{table}\b", sql) for table in GIVEN_TABLES)}

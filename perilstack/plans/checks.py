@@ -213,7 +213,7 @@ def orphaned_claim_checks(w) -> DataFrame:
     """Fact claims whose version, customer or version's policy cannot be resolved."""
     versions = w.dim_policy.select("policy_version_sk",
                                    F.col("policy_id").alias("_version_policy_id"),
-                                   F.lit(True).alias("_has_version"))
+                                   F.lit(True).alias("_has_version")).distinct()
     customers = w.dim_customer.select("customer_sk", F.lit(True).alias("_has_customer"))
     joined = (w.fct_claims.select("claim_id", "policy_id", "policy_version_sk", "customer_sk")
               .join(versions, "policy_version_sk", "left")

@@ -17,7 +17,7 @@ from perilstack.functions import (
 )
 from perilstack.operators.dedupe import dedupe_latest
 from perilstack.sources.feeds import FEED_DATE_COLUMNS
-from perilstack.sqltext import dollars_sql, latest_sql, parse_date_sql
+from perilstack.sqltext import parse_date_sql
 
 
 def stg_product_lines(raw: DataFrame) -> DataFrame:
@@ -154,95 +154,8 @@ def parse_feed_dates(feeds: dict[str, DataFrame]) -> DataFrame:
     return distinct.select("raw_text", parse_text_date("raw_text").alias("parsed"))
 
 
-# DuckDB statements of the staged feeds over the raw feeds, used to test them.
-_d, _m = parse_date_sql, dollars_sql
-
-STG_PRODUCT_LINES_SQL = """
-SELECT upper(trim(product_line_code, ' ')) AS product_line_code,
-       trim(product_line_name, ' ') AS product_line_name,
-       trim(line_of_business, ' ') AS line_of_business,
-       CAST(target_loss_ratio AS DECIMAL(5,3)) AS target_loss_ratio,
-       CAST(is_active AS BOOLEAN) AS is_active
-FROM product_lines"""
-
-STG_CUSTOMERS_SQL = latest_sql(f"""(
-SELECT trim(customer_id, ' ') AS customer_id,
-       nullif(trim(first_name, ' '), '') AS first_name,
-       trim(last_name, ' ') AS last_name,
-       lower(trim(email, ' ')) AS email,
-       upper(trim(state_code, ' ')) AS state_code,
-       {_d('date_of_birth')} AS date_of_birth,
-       {_d('customer_since')} AS customer_since_date,
-       upper(trim(customer_type, ' ')) AS customer_type,
-       _loaded_at
-FROM customers)""", "customer_id", [
-    "customer_id", "first_name", "last_name", "email", "state_code", "date_of_birth",
-    "customer_since_date", "customer_type", "_loaded_at"])
-
-STG_POLICIES_SQL = latest_sql(f"""(
-SELECT trim(policy_id, ' ') AS policy_id, trim(policy_number, ' ') AS policy_number,
-       trim(customer_id, ' ') AS customer_id,
-       upper(trim(product_line_code, ' ')) AS product_line_code,
-       {_d('effective_date')} AS effective_date, {_d('expiration_date')} AS expiration_date,
-       {_m('annual_premium_cents')} AS bound_annual_premium,
-       {_m('coverage_limit_cents')} AS bound_coverage_limit,
-       {_m('deductible_cents')} AS bound_deductible,
-       upper(trim(policy_status, ' ')) AS bound_status,
-       upper(trim(sales_channel, ' ')) AS sales_channel, _loaded_at
-FROM policies)""", "policy_id", [
-    "policy_id", "policy_number", "customer_id", "product_line_code", "effective_date",
-    "expiration_date", "bound_annual_premium", "bound_coverage_limit", "bound_deductible",
-    "bound_status", "sales_channel", "_loaded_at"])
-
-STG_POLICY_CHANGES_SQL = latest_sql(f"""(
-SELECT trim(change_id, ' ') AS change_id, trim(policy_id, ' ') AS policy_id,
-       {_d('change_effective_date')} AS change_effective_date,
-       upper(trim(change_type, ' ')) AS change_type,
-       {_m('new_annual_premium_cents')} AS new_annual_premium,
-       {_m('new_coverage_limit_cents')} AS new_coverage_limit,
-       {_m('new_deductible_cents')} AS new_deductible, _loaded_at
-FROM policy_changes)""", "change_id", [
-    "change_id", "policy_id", "change_effective_date", "change_type", "new_annual_premium",
-    "new_coverage_limit", "new_deductible", "_loaded_at"])
-
-STG_PREMIUMS_SQL = latest_sql(f"""(
-SELECT trim(premium_id, ' ') AS premium_id, trim(policy_id, ' ') AS policy_id,
-       CAST(installment_number AS INTEGER) AS installment_number,
-       {_d('coverage_start_date')} AS coverage_start_date,
-       {_d('coverage_end_date')} AS coverage_end_date,
-       {_m('written_premium_cents')} AS written_premium, _loaded_at
-FROM premiums)""", "premium_id", [
-    "premium_id", "policy_id", "installment_number", "coverage_start_date",
-    "coverage_end_date", "written_premium", "_loaded_at"])
-
-CLAIM_HEADER_COLUMNS = [
-    "claim_id", "claim_number", "policy_id", "loss_date", "reported_date", "closed_date",
-    "claim_status", "cause_of_loss", "case_reserve", "is_reported_date_corrected",
-    "is_reserve_corrected", "_loaded_at"]
-
-CLAIM_HEADERS_SQL = f"""
-SELECT claim_id, claim_number, policy_id, loss_date,
-       CASE WHEN raw_reported < loss_date THEN loss_date ELSE raw_reported END AS reported_date,
-       closed_date, claim_status, cause_of_loss,
-       {_m('CASE WHEN case_reserve_cents < 0 THEN 0 ELSE case_reserve_cents END')}
-           AS case_reserve,
-       raw_reported < loss_date AS is_reported_date_corrected,
-       case_reserve_cents < 0 AS is_reserve_corrected, _loaded_at
-FROM (SELECT trim(claim_id, ' ') AS claim_id, trim(claim_number, ' ') AS claim_number,
-             trim(policy_id, ' ') AS policy_id, {_d('loss_date')} AS loss_date,
-             {_d('reported_date')} AS raw_reported, {_d('closed_date')} AS closed_date,
-             upper(trim(claim_status, ' ')) AS claim_status,
-             upper(trim(cause_of_loss, ' ')) AS cause_of_loss, case_reserve_cents, _loaded_at
-      FROM claims)"""
-
-STG_CLAIMS_SQL = latest_sql("claim_headers", "claim_id", CLAIM_HEADER_COLUMNS)
-
-STG_CLAIM_PAYMENTS_SQL = latest_sql(f"""(
-SELECT trim(payment_id, ' ') AS payment_id, trim(claim_id, ' ') AS claim_id,
-       {_d('payment_date')} AS payment_date, upper(trim(payment_type, ' ')) AS payment_type,
-       {_m('amount_cents')} AS payment_amount, _loaded_at
-FROM claim_payments)""", "payment_id", [
-    "payment_id", "claim_id", "payment_date", "payment_type", "payment_amount", "_loaded_at"])
+# DuckDB statement of the date parsing, used to test it.
+_d = parse_date_sql
 
 PARSE_FEED_DATES_SQL = "SELECT raw_text, " + _d("raw_text") + " AS parsed FROM (" + \
     " UNION ".join(f"SELECT {c} AS raw_text FROM {feed} WHERE {c} IS NOT NULL"

@@ -26,11 +26,6 @@ def parse_date_sql(col: str) -> str:
             f"THEN {mdy} END")
 
 
-def dollars_sql(col: str) -> str:
-    """Exact cents to dollars in DuckDB (multiplication keeps decimals exact)."""
-    return f"CAST(CAST({col} AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2))"
-
-
 def md5_sql(*exprs: str) -> str:
     parts = ", ".join(f"coalesce(CAST({e} AS VARCHAR), '_null_')" for e in exprs)
     return f"md5(concat_ws('|', {parts}))"

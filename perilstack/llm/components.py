@@ -46,11 +46,13 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
-def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                 matchable: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Verified links (``a``, ``b``) that connect the similar members of each bucket.
 
     ``members`` has ``bucket`` and ``doc_id``; ``verify`` adds ``similar`` to pairs
-    ``a``, ``b``.  Members are compared with the most central one of their bucket,
+    ``a``, ``b``; ``matchable`` leaves out members that cannot be similar to any other
+    of their bucket.  Members are compared with the most central one of their bucket,
     those unlike it with the eight most central of the rest, and so on with eight
     times as many, until each member is like one of them or has been one itself.
     Central are members whose buckets hold the most others: a text shares more
@@ -76,7 +78,8 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -
         rest = (tested.join(verdicts, ["a", "b"], "left").groupBy("bucket", "a", "rank")
                 .agg(F.max(F.coalesce("similar", F.col("a") == F.col("b"))).alias("settled"))
                 .where("not settled").select("bucket", F.col("a").alias("doc_id"), "rank"))
-        members = cut_lineage(shared(rest).select("bucket", "doc_id", "rank"))
+        rest = cut_lineage(shared(rest).select("bucket", "doc_id", "rank"))
+        members = cut_lineage(shared(matchable(rest)).select("bucket", "doc_id", "rank"))
         n_leaders *= 8
     none = members.select(F.col("bucket").alias("a"), F.col("doc_id").alias("b"))
     for part in links:

@@ -35,7 +35,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilstack.llm.arrays import find_words, mix, shingles, text_chunks
@@ -201,6 +201,49 @@ def verify_pairs(pairs: DataFrame, texts: DataFrame, rarity: Broadcast) -> DataF
             .mapInArrow(compare, "a long, b long, similar boolean"))
 
 
+def matchable_members(members: DataFrame, texts: DataFrame, rarity: Broadcast) -> DataFrame:
+    """Members of buckets without those that cannot be similar to any other of theirs.
+
+    Shingles that no other member has are a text's own.  Of two texts with weights
+    ``v`` and ``w``, of which ``p`` and ``q`` are own, at most ``v - p`` is common
+    and at least ``v + q`` is in either, so their similarity is at most
+    ``(v - p) / (v + q)``.  The smallest ``q`` of the bucket bounds it for all
+    partners at once, without looking at pairs.
+    """
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rare = Rarity(*rarity.value)
+        for batch in batches:
+            for first, data, bounds in text_chunks(batch.column(1)):
+                text, found, count = bags(data, bounds)
+                weight = count * rare(found)
+                yield pa.record_batch(
+                    [pa.array(found.view(np.int64)), batch.column(0).take(pa.array(first + text)),
+                     pa.array(weight), pa.array(np.bincount(text, weights=weight)[text]),
+                     pa.array(np.bincount(text)[text])],
+                    names=["hash", "doc_id", "weight", "all_weight", "all_n"])
+
+    own = (texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+           .select("doc_id", "text")
+           .mapInArrow(weigh, "hash long, doc_id long, weight double, all_weight double, all_n long")
+           .groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"),
+                                *[F.max(c).alias(c) for c in ("weight", "all_weight", "all_n")])
+           .where("doc_id = last").groupBy("doc_id")
+           .agg(F.sum("weight").alias("own_weight"), F.count("hash").alias("own_n"),
+                F.max("all_weight").alias("all_weight"), F.max("all_n").alias("all_n")))
+    known = members.join(own, "doc_id", "left")
+    least = known.groupBy("bucket").agg(
+        *[F.min(F.coalesce(c, F.lit(0))).alias(f"least_{c}") for c in ("own_weight", "own_n")])
+
+    def possible(kind: str) -> Column:
+        whole, own_part = F.col(f"all_{kind}"), F.col(f"own_{kind}")
+        # The margin covers rounding in the sums.
+        return whole - own_part >= (SIMILAR_FROM - 1e-9) * (whole + F.col(f"least_own_{kind}"))
+
+    return (known.join(least, "bucket")
+            .where(F.col("all_n").isNull() | possible("weight") | possible("n"))
+            .select(members.columns))
+
+
 def find_links(sketches: DataFrame, documents: DataFrame, rarity: Broadcast) -> DataFrame:
     """Links between similar texts, one document standing for each text."""
     size_class = F.floor(F.log("weight") / -F.log(F.lit(SIMILAR_FROM)))
@@ -214,7 +257,8 @@ def find_links(sketches: DataFrame, documents: DataFrame, rarity: Broadcast) ->
     members = cut_lineage(members.join(shared, "bucket").select("bucket", "doc_id"))
     texts = cut_lineage(documents.join(members.select("doc_id").distinct(), "doc_id")
                         .select("doc_id", "text"))
-    return link_buckets(members, lambda pairs: verify_pairs(pairs, texts, rarity))
+    return link_buckets(members, lambda pairs: verify_pairs(pairs, texts, rarity),
+                        lambda left: matchable_members(left, texts, rarity))
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:

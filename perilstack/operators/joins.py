@@ -7,7 +7,6 @@
   streamed side; rows without a version are kept.
 * ``assign_band``: the band (theta) join against a short list of inclusive
   ranges, written as a ``CASE`` expression so it needs no join at all.
-* ``broadcast_if_small``: broadcast a table only after checking its size.
 """
 
 from __future__ import annotations
@@ -16,10 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# Largest number of rows a table may have to be broadcast by
-# ``broadcast_if_small``.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, event_date: str,
                        valid_from: str, valid_to: str) -> DataFrame:
@@ -43,14 +38,3 @@ def assign_band(value: Column, bands: Sequence[tuple[int, int, int]]) -> Column:
         cond = (value >= low) & (value <= high)
         expr = F.when(cond, F.lit(order)) if expr is None else expr.when(cond, F.lit(order))
     return expr
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast-hint ``df`` only when it has at most ``limit`` rows.
-
-    The count runs one small job.  Larger tables are returned unhinted so
-    Spark (and adaptive execution at run time) picks the join strategy.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df

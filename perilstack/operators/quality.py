@@ -141,13 +141,13 @@ def freshness(df: DataFrame, feed: str, loaded_at: str, now: dt.datetime,
     """
     latest = df.agg(F.max(loaded_at).alias("max_loaded_at"))
     # Whole seconds, truncated toward zero, from wall-clock fields (no zone).
-    age = ((ntz_micros(ntz_literal(now)) - ntz_micros("max_loaded_at")) / 1_000_000) \
-        .cast("bigint")
+    micros = ntz_micros(ntz_literal(now)) - ntz_micros("max_loaded_at")
+    age = (micros / 1_000_000).cast("bigint")
     status = F.when(F.col("max_loaded_at").isNull(), F.lit("error"))
     if error_after is not None:
-        status = status.when(age > int(error_after.total_seconds()), F.lit("error"))
+        status = status.when(micros > error_after // dt.timedelta(microseconds=1), F.lit("error"))
     if warn_after is not None:
-        status = status.when(age > int(warn_after.total_seconds()), F.lit("warn"))
+        status = status.when(micros > warn_after // dt.timedelta(microseconds=1), F.lit("warn"))
     status = status.otherwise(F.lit("pass"))
     return latest.select(F.lit(feed).alias("feed"), "max_loaded_at", age.alias("age_seconds"),
                          status.alias("status"))
@@ -156,13 +156,13 @@ def freshness(df: DataFrame, feed: str, loaded_at: str, now: dt.datetime,
 def freshness_sql(table: str, feed: str, loaded_at: str, now: dt.datetime,
                   warn_after: dt.timedelta | None, error_after: dt.timedelta | None) -> str:
     """DuckDB statement of ``freshness``, used to test it."""
-    age = (f"CAST(trunc((epoch_us(TIMESTAMP '{now.isoformat(sep=' ')}') - epoch_us(m)) "
-           f"/ 1000000) AS BIGINT)")
+    micros = f"(epoch_us(TIMESTAMP '{now.isoformat(sep=' ')}') - epoch_us(m))"
+    age = f"CAST(trunc({micros} / 1000000) AS BIGINT)"
     grades = "WHEN m IS NULL THEN 'error' "
     if error_after is not None:
-        grades += f"WHEN {age} > {int(error_after.total_seconds())} THEN 'error' "
+        grades += f"WHEN {micros} > {error_after // dt.timedelta(microseconds=1)} THEN 'error' "
     if warn_after is not None:
-        grades += f"WHEN {age} > {int(warn_after.total_seconds())} THEN 'warn' "
+        grades += f"WHEN {micros} > {warn_after // dt.timedelta(microseconds=1)} THEN 'warn' "
     return (f"SELECT '{feed}' AS feed, m AS max_loaded_at, {age} AS age_seconds, "
             f"CASE {grades}ELSE 'pass' END AS status "
             f"FROM (SELECT max({loaded_at}) AS m FROM {table})")

@@ -2,29 +2,17 @@
 
 A running window (``last(ignorenulls)``, running ``max``/``min``, ``lead``,
 ``lag``) partitioned by key sorts every row of a key in one task.
-``ordered_scan`` computes the same values in chunks:
+``ordered_scan`` computes the same values in chunks of the order, such as days:
 
-1. ``repartitionByRange`` on (key, order) cuts the data into contiguous
-   ranges, so the rows of a hot key are spread over several chunks;
-2. the window runs inside each (key, chunk) segment;
-3. each segment is summarised (last non-NULL value, max, min, first and
-   last row) with a map-side aggregate;
-4. a window over the summaries (at most one row per segment) gives each
-   segment the carry-in from the earlier segments of its key and the first
-   row of the next one;
-5. only segments that continue a key from an earlier chunk or into a later
-   one need a carry, at most two per chunk, so that table has a size bound
-   of twice the number of chunks and is broadcast.
+1. the window runs inside each (key, chunk) segment, so a hot key is spread
+   over as many tasks as it has chunks;
+2. each segment is summarised (last non-NULL value, max, min, first and last row);
+3. a window over the summaries (one row per key and chunk) gives each segment
+   the values carried in from earlier chunks and the first row of the next one,
+   which are joined back.
 
-The chunked rows are written once (a reliable checkpoint) so that every
-later step sees the same chunks: range bounds come from sampling, and two
-plans reading an uncut range exchange could cut them differently.
-
-The results equal the plain per-key window for any data.  Chunking costs a
-range-partition sample and a checkpoint, so it is used only when a key is
-too large for one task: one aggregate counts the rows of the largest key,
-and below ``max_key_rows`` the plain window runs (its largest task is then
-bounded by that count).
+There is one path for keys of every size, and the results equal the plain
+per-key window for any data, a NULL key included.
 """
 
 from __future__ import annotations
@@ -33,14 +21,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from perilstack.session import cut_lineage
-
 
-def ordered_scan(df: DataFrame, key: str, order: Sequence[Column],
+def ordered_scan(df: DataFrame, key: str, order: Sequence[Column], chunk: Column,
                  fill: Sequence[str] = (), running_max: Sequence[str] = (),
                  running_min: Sequence[str] = (), lead: Sequence[str] = (),
-                 lag: Sequence[str] = (), chunks: int | None = None,
-                 max_key_rows: int | None = 1_000_000) -> DataFrame:
+                 lag: Sequence[str] = ()) -> DataFrame:
     """Add running columns per ``key`` in ``order`` (sort orders, as for
     ``orderBy``).
 
@@ -50,101 +35,56 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[Column],
     row's value (NULL on a key's last row); ``lag`` adds ``prev_<c>``, the
     previous row's value.  Every output gets ``is_first``, true on a key's
     first row.  ``order`` must make the rows of a key distinct (or identical
-    where they tie); ``chunks`` defaults to the shuffle partitions.  With
-    ``max_key_rows`` None the chunked form always runs.
+    where they tie).  ``chunk`` is never NULL and never falls along ``order``.
     """
-    if max_key_rows is not None:
-        largest = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                   .agg(F.max("_n").alias("_m")).first()["_m"])
-        if (largest or 0) <= max_key_rows:
-            return _plain_scan(df, key, order, fill, running_max, running_min, lead, lag)
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = list(order)
-    base = cut_lineage(df.repartitionByRange(n, F.col(key), *order)
-                       .withColumn("_chunk", F.spark_partition_id()))
     seg = Window.partitionBy(key, "_chunk").orderBy(*order)
     running = seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    local = base.withColumn("_pos", F.row_number().over(seg))
-    for c in fill:
-        local = local.withColumn(f"_l_{c}", F.last(c, ignorenulls=True).over(running))
-    for c in running_max:
-        local = local.withColumn(f"_l_{c}", F.max(c).over(running))
-    for c in running_min:
-        local = local.withColumn(f"_l_{c}", F.min(c).over(running))
-    for c in lead:
-        local = local.withColumn(f"_l_next_{c}", F.lead(c).over(seg))
-    for c in lag:
-        local = local.withColumn(f"_l_prev_{c}", F.lag(c).over(seg))
-    local = local.withColumn("_is_last", F.lead(F.lit(1)).over(seg).isNull())
-
+    across = Window.partitionBy("_key").orderBy("_at")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
     pos = F.col("_pos")
-    summary_aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), pos)).alias(f"_s_{c}")
-                    for c in fill]
-    summary_aggs += [F.max(c).alias(f"_s_{c}") for c in running_max]
-    summary_aggs += [F.min(c).alias(f"_s_{c}") for c in running_min]
-    summary_aggs += [F.min_by(F.col(c), pos).alias(f"_first_{c}") for c in lead]
-    summary_aggs += [F.max_by(F.col(c), pos).alias(f"_last_{c}") for c in lag]
-    summaries = local.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_n"), *summary_aggs)
 
-    across = Window.partitionBy(key).orderBy("_chunk")
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
-    carry = (summaries.withColumn("_has_prev", F.lag("_chunk").over(across).isNotNull())
-             .withColumn("_has_next", F.lead("_chunk").over(across).isNotNull()))
-    carry_cols = []
-    for c in fill:
-        carry = carry.withColumn(f"_c_{c}", F.last(f"_s_{c}", ignorenulls=True).over(before))
-        carry_cols.append(f"_c_{c}")
-    for c in running_max:
-        carry = carry.withColumn(f"_c_{c}", F.max(f"_s_{c}").over(before))
-        carry_cols.append(f"_c_{c}")
-    for c in running_min:
-        carry = carry.withColumn(f"_c_{c}", F.min(f"_s_{c}").over(before))
-        carry_cols.append(f"_c_{c}")
-    for c in lead:
-        carry = carry.withColumn(f"_c_next_{c}", F.lead(f"_first_{c}").over(across))
-        carry_cols.append(f"_c_next_{c}")
-    for c in lag:
-        carry = carry.withColumn(f"_c_prev_{c}", F.lag(f"_last_{c}").over(across))
-        carry_cols.append(f"_c_prev_{c}")
-    boundary = (carry.where(F.col("_has_prev") | F.col("_has_next"))
-                .select(key, "_chunk", "_has_prev", "_has_next", *carry_cols))
+    # Per output column: its value within the segment, what the segment passes
+    # on, what reaches the segment from others, and how the two combine.
+    local, passed, carried, combined = {}, [], [], {}
+
+    def running_value(c: str, inside: Column, summary: Column, carry, combine) -> None:
+        local[f"_l_{c}"] = inside
+        passed.append(summary.alias(f"_s_{c}"))
+        carried.append(carry(f"_s_{c}").over(before).alias(f"_c_{c}"))
+        combined[c] = combine(f"_l_{c}", f"_c_{c}")
 
-    out = local.join(F.broadcast(boundary), [key, "_chunk"], "left")
-    has_prev = F.coalesce(F.col("_has_prev"), F.lit(False))
-    has_next = F.coalesce(F.col("_has_next"), F.lit(False))
     for c in fill:
-        out = out.withColumn(c, F.coalesce(f"_l_{c}", f"_c_{c}"))
+        running_value(c, F.last(c, ignorenulls=True).over(running),
+                      F.max_by(c, F.when(F.col(c).isNotNull(), pos)),
+                      lambda s: F.last(s, ignorenulls=True), F.coalesce)
     for c in running_max:
-        out = out.withColumn(c, F.greatest(f"_l_{c}", f"_c_{c}"))
+        running_value(c, F.max(c).over(running), F.max(c), F.max, F.greatest)
     for c in running_min:
-        out = out.withColumn(c, F.least(f"_l_{c}", f"_c_{c}"))
+        running_value(c, F.min(c).over(running), F.min(c), F.min, F.least)
     for c in lead:
-        out = out.withColumn(f"next_{c}", F.when(F.col("_is_last") & has_next,
-                                                 F.col(f"_c_next_{c}"))
-                             .otherwise(F.col(f"_l_next_{c}")))
-    seg_first = pos == 1
+        local[f"_l_next_{c}"] = F.lead(c).over(seg)
+        passed.append(F.min_by(c, pos).alias(f"_first_{c}"))
+        carried.append(F.lead(f"_first_{c}").over(across).alias(f"_c_next_{c}"))
+        combined[f"next_{c}"] = (F.when(F.col("_is_last"), F.col(f"_c_next_{c}"))
+                                 .otherwise(F.col(f"_l_next_{c}")))
     for c in lag:
-        out = out.withColumn(f"prev_{c}", F.when(seg_first & has_prev, F.col(f"_c_prev_{c}"))
-                             .otherwise(F.col(f"_l_prev_{c}")))
-    out = out.withColumn("is_first", seg_first & ~has_prev)
-    helpers = [c for c in out.columns if c.startswith("_l_") or c.startswith("_c_")]
-    return out.drop("_chunk", "_pos", "_is_last", "_has_prev", "_has_next", *helpers)
-
-
-def _plain_scan(df: DataFrame, key: str, order: Sequence[Column], fill: Sequence[str],
-                running_max: Sequence[str], running_min: Sequence[str], lead: Sequence[str],
-                lag: Sequence[str]) -> DataFrame:
-    """The same columns as ``ordered_scan`` from one window per key, all
-    computed from the input columns in one projection."""
-    w = Window.partitionBy(key).orderBy(*order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    replaced = {c: F.last(c, ignorenulls=True).over(running) for c in fill}
-    replaced.update({c: F.max(c).over(running) for c in running_max})
-    replaced.update({c: F.min(c).over(running) for c in running_min})
-    added = [F.lead(c).over(w).alias(f"next_{c}") for c in lead]
-    added += [F.lag(c).over(w).alias(f"prev_{c}") for c in lag]
-    added.append(F.lag(F.lit(1)).over(w).isNull().alias("is_first"))
-    return df.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in df.columns],
-                     *added)
+        local[f"_l_prev_{c}"] = F.lag(c).over(seg)
+        passed.append(F.max_by(c, pos).alias(f"_last_{c}"))
+        carried.append(F.lag(f"_last_{c}").over(across).alias(f"_c_prev_{c}"))
+        combined[f"prev_{c}"] = (F.when(pos == 1, F.col(f"_c_prev_{c}"))
+                                 .otherwise(F.col(f"_l_prev_{c}")))
+
+    rows = df.withColumn("_chunk", chunk).select(
+        "*", F.row_number().over(seg).alias("_pos"),
+        F.lead(F.lit(1)).over(seg).isNull().alias("_is_last"),
+        *[value.alias(name) for name, value in local.items()])
+    summaries = (rows.groupBy(F.col(key).alias("_key"), F.col("_chunk").alias("_at"))
+                 .agg(F.count(F.lit(1)).alias("_n"), *passed))
+    carry = summaries.select("_key", "_at", F.lag("_at").over(across).isNull().alias("_starts"),
+                             *carried)
+    joined = rows.join(carry, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_chunk") == F.col("_at")))
+    added = [c for c in combined if c not in df.columns]
+    return joined.select(
+        *[combined[c].alias(c) if c in combined else F.col(c) for c in df.columns],
+        *[combined[c].alias(c) for c in added],
+        ((pos == 1) & F.col("_starts")).alias("is_first"))

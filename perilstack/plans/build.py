@@ -129,13 +129,13 @@ def table_row_counts(w, names: list[str]) -> dict[str, int]:
 def land_feeds(spark: SparkSession, location: str, root: str) -> DataFrame:
     """Land each raw feed unchanged as a Parquet table below ``root``.
 
-    Each feed is read with its declared schema (a missing feed or a column of
-    another name or type fails the job), written, and counted from the
+    Each feed is read with its declared schema (a missing feed, an undeclared
+    column or one of another name or type fails the job), written, and counted from the
     landed copy.
     """
     rows = []
     for feed in FEED_NAMES:
-        df = scan_raw_table(spark, feed, location)
+        df = scan_raw_table(spark, feed, location, allow_more=False)
         path = f"{root.rstrip('/')}/{feed}"
         df.write.mode("overwrite").parquet(path)
         landed = spark.read.parquet(path)

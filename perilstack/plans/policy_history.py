@@ -19,7 +19,7 @@ from perilstack.functions.calendar import month_ends
 from perilstack.functions.dates import day_start
 from perilstack.operators.history import scd2_from_samples, scd2_snapshot
 from perilstack.operators.scan import ordered_scan
-from perilstack.plans.intermediate import STATE_COLUMNS, event_order_columns
+from perilstack.plans.intermediate import STATE_COLUMNS, event_day, event_order_columns
 
 CHECK_COLUMNS = ["annual_premium", "coverage_limit", "deductible", "policy_status"]
 HISTORY_COLUMNS = STATE_COLUMNS + ["scd_id", "valid_from", "valid_to"]
@@ -37,7 +37,7 @@ def month_end_states(events: DataFrame, start: dt.date, end: dt.date) -> DataFra
     dated = ordered_scan(
         events.where(F.col("version_start_date").isNotNull())
         .withColumn("_cancel_by_now", F.col("cancellation_date")),
-        "policy_id", event_order_columns(), running_min=["_cancel_by_now"],
+        "policy_id", event_order_columns(), event_day(), running_min=["_cancel_by_now"],
         lead=["version_start_date"])
     start_d, next_d = F.col("version_start_date"), F.col("next_version_start_date")
     lo = F.greatest(F.last_day(start_d), first_me)

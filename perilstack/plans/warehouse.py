@@ -14,7 +14,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from perilstack.config import DEFAULT_PARAMS, RunParams
-from perilstack.operators.joins import broadcast_if_small
 from perilstack.plans.build import materialize_all
 from perilstack.plans import actuarial, analytics, intermediate, marts, policy_history, staging
 from perilstack.sources.feeds import FEED_NAMES, load_feeds
@@ -71,11 +70,6 @@ class Warehouse:
     def stg_product_lines(self) -> DataFrame:
         return staging.stg_product_lines(self.feeds["product_lines"])
 
-    @cached_property
-    def product_lines(self) -> DataFrame:
-        """Staged product lines, broadcast-hinted once their size is checked."""
-        return broadcast_if_small(self.stg_product_lines)
-
     @cached_property
     def stg_customers(self) -> DataFrame:
         return staging.stg_customers(self.feeds["customers"])
@@ -157,7 +151,7 @@ class Warehouse:
 
     @cached_property
     def dim_policy(self) -> DataFrame:
-        return marts.dim_policy(self.policy_history_backfill, self.product_lines)
+        return marts.dim_policy(self.policy_history_backfill, self.stg_product_lines)
 
     @cached_property
     def fct_premium_earned(self) -> DataFrame:
@@ -176,12 +170,12 @@ class Warehouse:
     def loss_ratio_monthly(self) -> DataFrame:
         return marts.loss_ratio_monthly(self.spark, self.fct_premium_earned,
                                         self.fct_claim_payments, self.fct_claims,
-                                        self.product_lines, self.params.report_start,
+                                        self.stg_product_lines, self.params.report_start,
                                         self.params.as_of)
 
     @cached_property
     def claims_aging(self) -> DataFrame:
-        return marts.claims_aging(self.spark, self.fct_claims, self.product_lines,
+        return marts.claims_aging(self.spark, self.fct_claims, self.stg_product_lines,
                                   self.params.as_of)
 
     @cached_property
@@ -199,7 +193,7 @@ class Warehouse:
     def paid_loss_triangle(self) -> DataFrame:
         p = self.params
         return actuarial.paid_loss_triangle(self.fct_claims, self.fct_claim_payments,
-                                            self.product_lines, p.report_start, p.as_of)
+                                            self.stg_product_lines, p.report_start, p.as_of)
 
     @cached_property
     def incurred_loss_triangle(self) -> DataFrame:
@@ -215,7 +209,7 @@ class Warehouse:
     def reserve_development_by_line(self) -> DataFrame:
         p = self.params
         return actuarial.reserve_development_by_line(
-            self.claim_reserve_history, self.claims_enriched, self.product_lines,
+            self.claim_reserve_history, self.claims_enriched, self.stg_product_lines,
             p.report_start, p.as_of)
 
     @cached_property
@@ -223,7 +217,7 @@ class Warehouse:
         p = self.params
         start = p.as_of.replace(month=1, day=1)
         return analytics.claims_aging_month_end_series(
-            self.fct_claims, self.stg_claim_payments, self.product_lines, start, p.as_of)
+            self.fct_claims, self.stg_claim_payments, self.stg_product_lines, start, p.as_of)
 
     @cached_property
     def volume_anomaly_monitor(self) -> DataFrame:
@@ -233,4 +227,4 @@ class Warehouse:
                               "policy_id", "inner")
                         .withColumn("_day", F.col("coverage_start_date")))
         return analytics.volume_anomaly_monitor(installments, self.fct_claim_payments,
-                                                self.product_lines, p.report_start, p.as_of)
+                                                self.stg_product_lines, p.report_start, p.as_of)

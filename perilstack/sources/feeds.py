@@ -65,9 +65,12 @@ def feed_schema(name: str) -> StructType:
     return StructType.fromDDL(FEED_DDL[name])
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str, allow_more: bool = True) -> DataFrame:
     """Check ``df`` against the declared schema of feed ``name`` and return
-    exactly the declared columns, in declared order."""
+    exactly the declared columns, in declared order.
+
+    Further columns are left out, or are a mismatch unless ``allow_more``.
+    """
     declared = feed_schema(name)
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
@@ -78,6 +81,8 @@ def conform(df: DataFrame, name: str) -> DataFrame:
             problems.append(
                 f"column {field.name} is {actual[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}")
+    if not allow_more:
+        problems += [f"undeclared column {c}" for c in df.columns if c not in declared.names]
     if problems:
         raise SchemaMismatch(f"feed {name}: " + "; ".join(problems))
     return df.select(*[field.name for field in declared.fields])
@@ -87,12 +92,13 @@ def feed_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def scan_raw_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+def scan_raw_table(spark: SparkSession, name: str, location: str, allow_more: bool = True
+                   ) -> DataFrame:
     """Read a landed feed (Parquet) and conform it to its declared schema."""
     path = feed_path(location, name)
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"feed {name} not found at {path}")
-    return conform(spark.read.parquet(path), name)
+    return conform(spark.read.parquet(path), name, allow_more)
 
 
 def load_csv_feed(spark: SparkSession, name: str, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perilstack import catalog
 from perilstack.plans.build import land_feeds
 from perilstack.session import scratch_path
-from perilstack.sources.feeds import SchemaMismatch, conform, scan_raw_table
+from perilstack.sources.feeds import SchemaMismatch, conform, feed_schema, scan_raw_table
 from perilstack.sources.sinks import csv_ready, export_csv
 
 
@@ -28,6 +28,13 @@ def test_schema_mismatch_fails(spark):
     wrong = spark.createDataFrame([("x", 1)], "payment_id string, amount_cents int")
     with pytest.raises(SchemaMismatch):
         conform(wrong, "claim_payments")
+
+
+def test_undeclared_column_is_left_out_or_fails(spark):
+    more = spark.createDataFrame([], feed_schema("product_lines")).withColumn("extra", F.lit(1))
+    assert "extra" not in conform(more, "product_lines").columns
+    with pytest.raises(SchemaMismatch, match="extra"):
+        conform(more, "product_lines", allow_more=False)
     with pytest.raises(FileNotFoundError):
         scan_raw_table(spark, "claims", "/nonexistent-folder")
 

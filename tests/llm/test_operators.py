@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from perilstack.llm.contamination import find_contamination
 from perilstack.llm.language import detect_languages
 from perilstack.llm.licenses import find_licenses
 from perilstack.llm.mixing import mixing_rates
-from perilstack.llm.near_duplicates import near_duplicate_classes
+from perilstack.llm.near_duplicates import (SIMILAR_FROM, Rarity, near_duplicate_classes,
+                                            similarity)
 from perilstack.llm.passages import repeated_paragraphs
 from perilstack.llm.quality import score_quality
 from perilstack.llm.repeats import remove_repeats
@@ -40,6 +43,27 @@ def test_near_duplicates_form_classes_and_blank_texts_stand_alone(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_edited_copies_form_the_classes_of_all_pairs(spark):
+    """Copies of one text, each with its own share of made-up words put in."""
+    base, texts = prose(31, 150), {}
+    for i in range(60):
+        words = list(base)
+        for place in random.Random(i).sample(range(150), i % 9):
+            words[place] = f"new{i % 50}x{place}"
+        texts[i] = " ".join(words)
+    rarity = Rarity(np.zeros(0, np.uint64), np.zeros(0, np.int64), len(texts))
+    pairs = [(a, b) for a in texts for b in texts if a < b]
+    close = similarity(*(pa.array([texts[pair[k]] for pair in pairs]) for k in (0, 1)), rarity)
+    expected = {i: i for i in texts}
+    for (a, b), value in zip(pairs, close, strict=True):
+        if value >= SIMILAR_FROM and expected[a] != expected[b]:
+            low, high = sorted((expected[a], expected[b]))
+            expected = {i: low if c == high else c for i, c in expected.items()}
+    assert 1 < len(set(expected.values())) < 60
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(table(spark, texts)).collect()}
+    assert found == expected
+
+
 def kept_by_brute_force(texts: dict) -> dict:
     seen, kept = set(), {}
     for i in sorted(texts):

@@ -54,5 +54,6 @@ def test_freshness_grades(spark):
     assert grade(dt.datetime(2026, 1, 1, 12)).status == "warn"
     late = grade(dt.datetime(2025, 12, 30))
     assert (late.status, late.age_seconds) == ("error", 4 * 86400)
+    assert grade(dt.datetime(2025, 12, 30, 23, 59, 59, 500_000)).status == "error"
     assert grade(None).status == "error"
     assert grade(dt.datetime(2026, 1, 4)).age_seconds == -86400

@@ -166,12 +166,12 @@ def claim_reserve_history(headers: DataFrame) -> DataFrame:
     """
     order = [F.col("_loaded_at").asc_nulls_first()] + [
         F.col(c).desc_nulls_first() for c in headers.columns if c != "_loaded_at"]
-    day = F.coalesce(F.to_date("_loaded_at"), F.lit(dt.date(1, 1, 1)))
+    day = F.coalesce(F.to_date("_loaded_at"), F.to_date(F.lit("0001-01-01")))
     scanned = ordered_scan(headers, "claim_id", order, day, lag=STATE)
     changed = F.col("is_first")
     for c in STATE:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
-    versions = scanned.where(changed)
+    versions = scanned.where(changed).drop("is_first")
     closed = ordered_scan(versions, "claim_id", order, day, lead=["_loaded_at"])
     return closed.select(
         "claim_id", *STATE, F.col("_loaded_at").alias("valid_from"),

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilstack.session import cut_lineage
 
+# Groups of up to so many members are compared pair by pair, larger ones in blocks.
+PAIRED_UP_TO = 32
+BLOCK = 512
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (its smallest id) of every node in ``links`` (``a``, ``b``).
@@ -47,41 +51,57 @@ def _fingerprint(edges: DataFrame) -> tuple:
 
 
 def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                 matchable: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Verified links (``a``, ``b``) that connect the similar members of each bucket.
+                 matchable: Callable[[DataFrame], DataFrame],
+                 link_blocks: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar members of each bucket.
 
     ``members`` has ``bucket`` and ``doc_id``; ``verify`` adds ``similar`` to pairs
     ``a``, ``b``; ``matchable`` leaves out members that cannot be similar to any other
-    of their bucket.  Members are compared with the most central one of their bucket,
-    those unlike it with the eight most central of the rest, and so on with eight
-    times as many, until each member is like one of them or has been one itself.
-    Central are members whose buckets hold the most others: a text shares more
-    with its edited copies than they do with each other.
+    of their bucket; ``link_blocks`` connects the similar texts of large groups.
+    Members are first compared with the most central one of their bucket: the one
+    whose buckets hold the most others, as a text shares more with its edited copies
+    than they do with each other.  Buckets with the same central member then form one
+    group, in which each member unlike the central one is compared with all others,
+    also with those that are linked already.
     """
-    def shared(table: DataFrame) -> DataFrame:
-        """Members that are not alone in their bucket."""
-        sizes = table.groupBy("bucket").agg(F.count("doc_id").alias("n")).where("n > 1")
-        return table.join(sizes, "bucket")
-
-    met = shared(members)
+    sizes = members.groupBy("bucket").agg(F.count("doc_id").alias("n")).where("n > 1")
+    met = members.join(sizes, "bucket")
     central = met.groupBy("doc_id").agg((-F.sum("n")).alias("rank"))
-    members = cut_lineage(met.join(central, "doc_id").select("bucket", "doc_id", "rank"))
-    links, n_leaders = [], 1
-    while not members.isEmpty():
-        order = Window.partitionBy("bucket").orderBy("rank", "doc_id")
-        leaders = (members.withColumn("place", F.row_number().over(order))
-                   .where(F.col("place") <= n_leaders)
-                   .select("bucket", F.col("doc_id").alias("b")))
-        tested = members.withColumnRenamed("doc_id", "a").join(leaders, "bucket")
-        verdicts = cut_lineage(verify(tested.where("a != b").select("a", "b").distinct()))
-        links.append(verdicts.where("similar").select("a", "b"))
-        rest = (tested.join(verdicts, ["a", "b"], "left").groupBy("bucket", "a", "rank")
-                .agg(F.max(F.coalesce("similar", F.col("a") == F.col("b"))).alias("settled"))
-                .where("not settled").select("bucket", F.col("a").alias("doc_id"), "rank"))
-        rest = cut_lineage(shared(rest).select("bucket", "doc_id", "rank"))
-        members = cut_lineage(shared(matchable(rest)).select("bucket", "doc_id", "rank"))
-        n_leaders *= 8
-    none = members.select(F.col("bucket").alias("a"), F.col("doc_id").alias("b"))
-    for part in links:
-        none = none.union(part)
-    return none
+    met = cut_lineage(met.join(central, "doc_id").select("bucket", "doc_id", "rank"))
+    leaders = met.groupBy("bucket").agg(F.min(F.struct("rank", "doc_id")).alias("first"))
+    led = (met.join(leaders, "bucket").where("doc_id != first.doc_id")
+           .select(F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b")).distinct())
+    verdicts = cut_lineage(verify(led))
+
+    def unsettled(groups: DataFrame) -> DataFrame:
+        """Groups in which a member unlike the central one has others to meet."""
+        counts = (groups.groupBy("bucket")
+                  .agg(F.count("doc_id").alias("n"), F.count_if(~F.col("settled")).alias("n_open"))
+                  .where("n > 1 and n_open > 0"))
+        return groups.join(counts, "bucket")
+
+    groups = verdicts.select(F.col("b").alias("bucket"), F.col("a").alias("doc_id"),
+                             F.col("similar").alias("settled"))
+    rest = cut_lineage(unsettled(groups).select(groups.columns))
+    rest = cut_lineage(unsettled(matchable(rest)))
+
+    few = rest.where(F.col("n") <= PAIRED_UP_TO)
+    pairs = (few.where("not settled").select("bucket", F.col("doc_id").alias("one"))
+             .join(few.select("bucket", F.col("doc_id").alias("two")), "bucket").where("one != two")
+             .select(F.greatest("one", "two").alias("a"), F.least("one", "two").alias("b")).distinct())
+
+    def part(count: str) -> tuple[Column, Column]:
+        """Block of a member, and all blocks, when ``count`` members are dealt out."""
+        n = F.ceil(F.col(count) / BLOCK).cast("int")
+        return F.pmod(F.xxhash64("doc_id"), n).cast("int"), F.sequence(F.lit(0), n - 1)
+
+    many = rest.where(F.col("n") > PAIRED_UP_TO)
+    (row, rows), (column, columns) = part("n_open"), part("n")
+    blocks = (many.where("not settled")
+              .select("bucket", "doc_id", row.alias("row"), F.explode(columns).alias("column"),
+                      F.lit(True).alias("is_row"))
+              .unionByName(many.select("bucket", "doc_id", F.explode(rows).alias("row"),
+                                       column.alias("column"), F.lit(False).alias("is_row"))))
+    return (verdicts.where("similar").select("a", "b")
+            .union(verify(pairs).where("similar").select("a", "b"))
+            .union(link_blocks(blocks)))

@@ -18,9 +18,9 @@ shingles frequent, so a pair also counts as similar if the unweighted
 similarity of its shingle sets reaches the threshold.
 
 Copies of one text are first reduced to one representative.  Candidates are not
-paired with each other: the members of a band's bucket are compared with its most
-central document, those unlike it with the two most central of the rest, and so
-on (see ``link_buckets``).  Weights of similar documents differ by less than the threshold, so
+all paired with each other: the members of a band's bucket are compared with its
+most central document, and only those unlike it with all others (see
+``link_buckets``).  Weights of similar documents differ by less than the threshold, so
 buckets are split by weight first, with overlap.
 
 Defined cases: a text without words (NULL, empty, punctuation) is a class of its
@@ -47,6 +47,8 @@ BANDS = 14
 ROWS = 3
 FREQUENT = 1e-5
 COMMON = 0.1
+# Shingles that a comparison of blocks takes at a time.
+SLICE = 4096
 
 
 def bags(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -201,6 +203,81 @@ def verify_pairs(pairs: DataFrame, texts: DataFrame, rarity: Broadcast) -> DataF
             .mapInArrow(compare, "a long, b long, similar boolean"))
 
 
+def similar_texts(rows: pa.Array, columns: pa.Array, rarity: Rarity) -> np.ndarray:
+    """Whether each text of ``rows`` is similar to each of ``columns``, as a matrix.
+
+    Decides like ``similarity``.  Repeats of a shingle count as shingles of their own,
+    so that the products of two 0-1 matrices add up what the texts have in common.
+    """
+    sides = []
+    for texts in (rows, columns):
+        parts = [(first + text, found, count) for first, data, bounds in text_chunks(texts)
+                 for text, found, count in [bags(data, bounds)]]
+        text, found, count = (np.concatenate(part) for part in zip(*parts, strict=True))
+        repeat = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        text, found = np.repeat(text, count), np.repeat(found, count)
+        name = np.where(repeat == 0, found, mix(found + repeat.astype(np.uint64)))
+        weight = rarity(found)
+        sides.append((text, name, weight, repeat == 0,
+                      np.bincount(text, weights=weight, minlength=len(texts)),
+                      np.bincount(text[repeat == 0], minlength=len(texts))))
+    shared = np.intersect1d(sides[0][1], sides[1][1])
+    weights, first_ones = np.zeros(len(shared)), np.zeros(len(shared), dtype=bool)
+    places = []
+    for text, name, weight, is_first, _, _ in sides:
+        at = np.searchsorted(shared, name)
+        known = np.flatnonzero(np.append(shared, 0)[at] == name) if len(shared) else at[:0]
+        known = known[np.argsort(at[known], kind="stable")]
+        weights[at[known]], first_ones[at[known]] = weight[known], is_first[known]
+        places.append((text[known], at[known]))
+    common = np.zeros((len(rows), len(columns)))
+    same = np.zeros((len(rows), len(columns)))
+    for start in range(0, len(shared), SLICE):
+        stop = min(start + SLICE, len(shared))
+        holds = []
+        for (text, at), texts in zip(places, (rows, columns), strict=True):
+            low, high = np.searchsorted(at, [start, stop])
+            holds.append(np.zeros((len(texts), stop - start)))
+            holds[-1][text[low:high], at[low:high] - start] = 1
+        common += (holds[0] * weights[start:stop]) @ holds[1].T
+        same += (holds[0] * first_ones[start:stop]) @ holds[1].T
+    total = sides[0][4][:, None] + sides[1][4] - common
+    either = sides[0][5][:, None] + sides[1][5] - same
+    return np.maximum(common / np.maximum(total, 1e-12), same / np.maximum(either, 1)) >= SIMILAR_FROM
+
+
+def link_blocks(blocks: DataFrame, texts: DataFrame, rarity: Broadcast) -> DataFrame:
+    """Links that connect the similar texts of each block.
+
+    A block (``bucket``, ``row``, ``column``) compares its texts with ``is_row`` with
+    those without.  Texts that similar ones connect are linked to one of them each, so
+    a block returns no more links than it has texts.
+    """
+    def connect(block: pa.Table) -> pa.Table:
+        rare = Rarity(*rarity.value)
+        is_row = block["is_row"].to_numpy()
+        texts = block["text"].combine_chunks()
+        ids = block["doc_id"].to_numpy()
+        rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
+        links = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        if len(rows) == 0 or len(columns) == 0:
+            return links
+        close = similar_texts(texts.take(pa.array(rows)), texts.take(pa.array(columns)), rare)
+        none = len(columns)
+        label, before = np.arange(none), None
+        while before is None or (label != before).any():
+            before = label
+            of_row = np.where(close, label, none).min(axis=1)
+            label = np.minimum(label, np.where(close, of_row[:, None], none).min(axis=0))
+        linked = of_row < none
+        a = np.concatenate([ids[rows[linked]], ids[columns]])
+        b = ids[columns[np.concatenate([of_row[linked], label])]]
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+
+    return (blocks.join(texts.select("doc_id", "text"), "doc_id")
+            .groupBy("bucket", "row", "column").applyInArrow(connect, "a long, b long"))
+
+
 def matchable_members(members: DataFrame, texts: DataFrame, rarity: Broadcast) -> DataFrame:
     """Members of buckets without those that cannot be similar to any other of theirs.
 
@@ -258,7 +335,8 @@ def find_links(sketches: DataFrame, documents: DataFrame, rarity: Broadcast) ->
     texts = cut_lineage(documents.join(members.select("doc_id").distinct(), "doc_id")
                         .select("doc_id", "text"))
     return link_buckets(members, lambda pairs: verify_pairs(pairs, texts, rarity),
-                        lambda left: matchable_members(left, texts, rarity))
+                        lambda left: matchable_members(left, texts, rarity),
+                        lambda blocks: link_blocks(blocks, texts, rarity))
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from perilstack.llm.arrays import Words, find_words, mix, shingles, text_chunks
 from perilstack.llm.components import connected_components, link_buckets
-from perilstack.llm.near_duplicates import matchable_members, verify_pairs
+from perilstack.llm.near_duplicates import link_blocks, matchable_members, verify_pairs
 from perilstack.session import cut_lineage, scratch_path
 
 SENTENCE_WORDS = 7
@@ -131,7 +131,8 @@ def repeated_paragraphs(documents: DataFrame) -> DataFrame:
     # All shingles weigh alike here.
     even = spark.sparkContext.broadcast((np.zeros(0, np.uint64), np.zeros(0, np.int64), 1))
     links = link_buckets(members, lambda pairs: verify_pairs(pairs, pieces, even),
-                         lambda left: matchable_members(left, pieces, even))
+                         lambda left: matchable_members(left, pieces, even),
+                         lambda blocks: link_blocks(blocks, pieces, even))
     classes = connected_components(links)
 
     repeated = (contents.where("n > 1").select(F.col("content").alias("id"))

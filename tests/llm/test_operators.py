@@ -12,7 +12,7 @@ from perilstack.llm.language import detect_languages
 from perilstack.llm.licenses import find_licenses
 from perilstack.llm.mixing import mixing_rates
 from perilstack.llm.near_duplicates import (SIMILAR_FROM, Rarity, near_duplicate_classes,
-                                            similarity)
+                                            similar_texts, similarity)
 from perilstack.llm.passages import repeated_paragraphs
 from perilstack.llm.quality import score_quality
 from perilstack.llm.repeats import remove_repeats
@@ -64,6 +64,29 @@ def test_edited_copies_form_the_classes_of_all_pairs(spark):
     assert found == expected
 
 
+def test_many_edited_copies_form_the_classes_of_all_pairs(spark):
+    """Copies of one text with made-up words in a stretch; long stretches are like shorter ones only."""
+    base, texts = prose(33, 120), {}
+    for i in range(3000):
+        kind = i % 40
+        size = random.Random(i).choice([6, 34, 36] if kind % 4 == 0 else [6, 14, 22, 30])
+        words, start = list(base), kind * 2
+        words[start:start + size] = [f"new{kind}x{place}" for place in range(size)]
+        texts[i] = " ".join([*words, f"end{i}"])
+    column = pa.array(texts.values())
+    close = similar_texts(column, column, Rarity(np.zeros(0, np.uint64), np.zeros(0, np.int64), 1))
+    some = np.random.Generator(np.random.PCG64(1)).integers(0, 3000, (2, 2000))
+    pairs = similarity(*(column.take(pa.array(side)) for side in some),
+                       Rarity(np.zeros(0, np.uint64), np.zeros(0, np.int64), 1))
+    assert (close[some[0], some[1]] == (pairs >= SIMILAR_FROM)).all()
+    expected, before = np.arange(3000), None
+    while before is None or (expected != before).any():
+        before, expected = expected, np.where(close, expected, 3000).min(axis=1)
+    assert len(set(expected)) > 1
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(table(spark, texts)).collect()}
+    assert found == dict(enumerate(expected))
+
+
 def kept_by_brute_force(texts: dict) -> dict:
     seen, kept = set(), {}
     for i in sorted(texts):

@@ -15,13 +15,14 @@ can pass it, which bounds the table that tasks receive.  The share ``COMMON`` of
 all documents is added to every frequency: only boilerplate weighs less, and
 rarer shingles weigh alike at every corpus size.  Many copies make a text's own
 shingles frequent, so a pair also counts as similar if the unweighted
-similarity of its shingle sets reaches the threshold.
+similarity of its shingle sets reaches the threshold.  Plain MinHash values of the
+sets, in as many bands, find the candidates for that.
 
 Copies of one text are first reduced to one representative.  Candidates are not
 all paired with each other: the members of a band's bucket are compared with its
 most central document, and only those unlike it with all others (see
-``link_buckets``).  Weights of similar documents differ by less than the threshold, so
-buckets are split by weight first, with overlap.
+``link_buckets``).  Similar documents differ in weight, or in the size of their sets,
+by less than the threshold, so buckets are split by that first, with overlap.
 
 Defined cases: a text without words (NULL, empty, punctuation) is a class of its
 own; rows that repeat a ``doc_id`` count once; ties go to the smaller id; other
@@ -138,8 +139,24 @@ def weighted_samples(text: np.ndarray, found: np.ndarray, weight: np.ndarray, n_
     return out
 
 
+def plain_samples(text: np.ndarray, found: np.ndarray, n_samples: int) -> np.ndarray:
+    """MinHash values (rows) of the shingle set of every text (columns) that has shingles."""
+    starts = np.flatnonzero(np.diff(text, prepend=-1))
+    factors = np.random.Generator(np.random.PCG64(43)).integers(
+        1, 2**63, size=n_samples, dtype=np.uint64) | np.uint64(1)
+    out = np.empty((n_samples, len(starts)), dtype=np.uint64)
+    for k, factor in enumerate(factors):
+        value = found * factor
+        value ^= value >> np.uint64(32)
+        out[k] = np.minimum.reduceat(value * factor, starts)
+    return out
+
+
 def sketch(documents: DataFrame, rarity: Broadcast) -> DataFrame:
-    """Text key, total weight and band keys of every document that has words."""
+    """Text key, weight, set size and band keys of every document that has words.
+
+    The first ``BANDS`` keys are those of the weighted bag, the others those of the set.
+    """
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare = Rarity(*rarity.value)
         for batch in batches:
@@ -148,8 +165,9 @@ def sketch(documents: DataFrame, rarity: Broadcast) -> DataFrame:
                 if len(text) == 0:
                     continue
                 weight = count * rare(found)
-                samples = weighted_samples(text, found, weight, BANDS * ROWS)
-                keys = np.zeros((samples.shape[1], BANDS), dtype=np.uint64)
+                samples = np.concatenate([weighted_samples(text, found, weight, BANDS * ROWS),
+                                          plain_samples(text, found, BANDS * ROWS)])
+                keys = np.zeros((samples.shape[1], 2 * BANDS), dtype=np.uint64)
                 for row in range(ROWS):
                     keys = mix(keys + samples[row::ROWS].T + np.uint64(1))
                 starts = np.flatnonzero(np.diff(text, prepend=-1))
@@ -157,13 +175,15 @@ def sketch(documents: DataFrame, rarity: Broadcast) -> DataFrame:
                 yield pa.record_batch(
                     [batch.column(0).take(at), batch.column(1).take(at),
                      pa.array(np.add.reduceat(weight, starts)),
+                     pa.array(np.diff(np.append(starts, len(text))).astype(np.float64)),
                      pa.ListArray.from_arrays(
-                         pa.array(np.arange(0, keys.size + 1, BANDS), pa.int32()),
+                         pa.array(np.arange(0, keys.size + 1, 2 * BANDS), pa.int32()),
                          pa.array(keys.ravel().view(np.int64)))],
-                    names=["doc_id", "copy", "weight", "bands"])
+                    names=["doc_id", "copy", "weight", "n_shingles", "bands"])
 
     return (documents.select("doc_id", F.unhex(F.md5("text")).alias("copy"), "text")
-            .mapInArrow(bands, "doc_id long, copy binary, weight double, bands array<long>"))
+            .mapInArrow(bands, "doc_id long, copy binary, weight double, n_shingles double, "
+                               "bands array<long>"))
 
 
 def similarity(left: pa.Array, right: pa.Array, rarity: Rarity) -> np.ndarray:
@@ -323,12 +343,15 @@ def matchable_members(members: DataFrame, texts: DataFrame, rarity: Broadcast) -
 
 def find_links(sketches: DataFrame, documents: DataFrame, rarity: Broadcast) -> DataFrame:
     """Links between similar texts, one document standing for each text."""
-    size_class = F.floor(F.log("weight") / -F.log(F.lit(SIMILAR_FROM)))
-    single = (sketches.groupBy("copy").agg(F.min(F.struct("doc_id", "weight", "bands")).alias("x"))
-              .select("x.*"))
+    single = (sketches.groupBy("copy")
+              .agg(F.min(F.struct("doc_id", "weight", "n_shingles", "bands")).alias("x")).select("x.*"))
+    size = F.when(F.col("band") < BANDS, F.col("weight")).otherwise(F.col("n_shingles"))
+    # The margin keeps sizes that differ by just the threshold in neighbouring classes.
+    size_class = F.floor(F.log(size) / (1e-9 - F.log(F.lit(SIMILAR_FROM))))
     members = (single
-               .select("doc_id", F.explode(F.array(size_class, size_class + 1)).alias("class"), "bands")
-               .select("doc_id", "class", F.posexplode("bands").alias("band", "key"))
+               .select("doc_id", "weight", "n_shingles", F.posexplode("bands").alias("band", "key"))
+               .select("doc_id", "band", "key",
+                       F.explode(F.array(size_class, size_class + 1)).alias("class"))
                .select("doc_id", F.xxhash64("class", "band", "key").alias("bucket")))
     shared = members.groupBy("bucket").agg(F.count("doc_id").alias("n")).where("n > 1")
     members = cut_lineage(members.join(shared, "bucket").select("bucket", "doc_id"))

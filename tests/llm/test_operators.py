@@ -87,6 +87,17 @@ def test_many_edited_copies_form_the_classes_of_all_pairs(spark):
     assert found == dict(enumerate(expected))
 
 
+def test_texts_with_like_shingle_sets_but_unlike_weights_are_near_duplicates(spark):
+    """Lines repeated three times; and copies of a common text with a quarter of new words added."""
+    lines = [" ".join(prose(s, 40)) for s in range(60, 66)]
+    texts = {1: "\n".join(lines), 2: "\n".join([*lines, *lines, *lines])}
+    common = prose(34, 204)
+    texts |= {i: " ".join(common + prose(i, 48)) for i in range(100, 130)}
+    texts |= {99: " ".join(common)} | {i: " ".join(prose(i, 200)) for i in range(200, 260)}
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(table(spark, texts)).collect()}
+    assert found == {i: 1 if i < 3 else 99 if i < 200 else i for i in texts}
+
+
 def kept_by_brute_force(texts: dict) -> dict:
     seen, kept = set(), {}
     for i in sorted(texts):

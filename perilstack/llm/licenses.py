@@ -1,6 +1,7 @@
 """License notices in documents, with built-in Spark functions only.
 
-Texts and notices are compared as sets of five-word shingles.  Overlapping
+Texts and notices are compared as sets of five-word shingles; a notice of fewer words
+is one shingle of its own length, and is found only word for word.  Overlapping
 windows as long as a notice slide over each text; a window that agrees with a
 notice on a band of MinHash values is a candidate, and the share of the
 notice's shingles that the window holds decides.  A notice lies inside some
@@ -12,8 +13,8 @@ A window can agree with a notice only if it holds the notice's minimum
 shingle, so windows without any are never built.  That leaves out most texts
 before the costly part, and changes no result.
 
-Defined cases: a NULL or empty text, or one of fewer than five words, holds no
-notice; rows that repeat a ``doc_id`` give one result; other columns are
+Defined cases: a NULL or empty text, or one shorter than the shingles of a notice,
+does not hold it; rows that repeat a ``doc_id`` give one result; other columns are
 ignored.
 """
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 BANDS = 24
 ROWS = 2
 CONTAINED_FROM = 0.8
+SHINGLE_WORDS = 5
 
 # Notices as license texts and their publishers word them.
 NOTICES = {
@@ -46,6 +48,7 @@ NOTICES = {
                       "International License.",
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright and "
                "related or neighboring rights to this work.",
+    "reserved-short": "All rights reserved.",
     "reserved": "All rights reserved. No part of this publication may be reproduced",
 }
 
@@ -55,10 +58,14 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def word_shingles(text: Column, size: int = 5) -> Column:
-    """Hashes of every run of ``size`` words in order; empty for shorter texts."""
+def word_hashes(text: Column) -> Column:
+    """Hashes of the words of a text in order."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def word_shingles(hashes: Column, size: int) -> Column:
+    """Hashes of every run of ``size`` words in order; empty for shorter texts."""
     return _let(hashes, lambda h: F.when(F.size(h) >= size, F.transform(
         F.sequence(F.lit(0), F.size(h) - size),
         lambda i: F.xxhash64(*[F.get(h, i + j) for j in range(size)])))
@@ -76,11 +83,17 @@ def _band_keys(shingles: Column) -> Column:
 
 
 def notice_table(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
-    """``license`` and ``shingles`` of every notice; a notice needs at least five words."""
+    """``license``, ``shingles`` and their ``size`` in words for every notice."""
     rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
                      for name, text in notices.items()])
-    return (spark.range(1).select(F.inline(rows))
-            .select("license", word_shingles(F.col("text")).alias("shingles")))
+    words = spark.range(1).select(F.inline(rows)).select("license", word_hashes(F.col("text")).alias("words"))
+    shingles = F.lit(None).cast("array<long>")
+    for size in range(1, SHINGLE_WORDS + 1):
+        shingles = F.when(F.least(F.size("words"), F.lit(SHINGLE_WORDS)) == size,
+                          word_shingles(F.col("words"), size)).otherwise(shingles)
+    return (words.where(F.size("words") > 0)
+            .select("license", shingles.alias("shingles"),
+                    F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("size")))
 
 
 def find_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
@@ -97,12 +110,15 @@ def find_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES) -> Da
             F.xxhash64(h, F.lit(s)).alias("value"), h.alias("shingle"))))["shingle"]
         for seed in range(BANDS * ROWS)]))
     minima: dict[int, set[int]] = {}
-    for length, hashes in known.select(F.size("shingles"), least).collect():
+    sizes = set()
+    for size, length, hashes in known.select("size", F.size("shingles"), least).collect():
+        sizes.add(size)
         minima.setdefault(length, set()).update(hashes)
     any_minimum = sorted(set().union(*minima.values()))
 
-    texts = (documents.select(F.col("doc_id").cast("long"),
-                              word_shingles(F.col("text")).alias("shingles"))
+    texts = (documents.select(F.col("doc_id").cast("long"), word_hashes(F.col("text")).alias("words"))
+             .select("doc_id", F.explode(F.array(*[
+                 word_shingles(F.col("words"), size) for size in sorted(sizes)])).alias("shingles"))
              .where(F.exists("shingles", lambda h: h.isin(any_minimum))))
 
     def windows(length: int) -> Column:

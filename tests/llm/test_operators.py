@@ -147,9 +147,10 @@ def test_benchmark_items_are_found_with_edits(spark):
 def test_license_notices(spark):
     words = " ".join(prose(41, 50))
     texts = {1: f"{words}\nReleased under the MIT License.", 2: f"licensed under cc by-nc 4.0 {words}",
-             3: words, 4: None, 5: "MIT License"}
+             3: words, 4: None, 5: "MIT License", 6: "All rights reserved.",
+             7: f"{words} (c) all rights\nRESERVED {words}", 8: "all rights are reserved"}
     found = {(r.doc_id, r.license) for r in find_licenses(table(spark, texts)).collect()}
-    assert found == {(1, "MIT"), (2, "CC-BY-NC-4.0")}
+    assert found == {(1, "MIT"), (2, "CC-BY-NC-4.0"), (6, "reserved-short"), (7, "reserved-short")}
 
 
 def test_top_k_skips_broken_vectors(spark):

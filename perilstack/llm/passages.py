@@ -1,8 +1,11 @@
 """Passages that repeat across or within documents, exactly or nearly.
 
 Texts are cut into short paragraphs where a sentence of ``SENTENCE_WORDS`` words
-or more ends.  The cuts follow from the sentences alone, so a passage copied into
-the middle of another text is cut there as it was at home.  Paragraphs are
+or more ends.  Runs of shorter ones, such as verse, lists and menus, are cut before
+the next long sentence and inside where the hash of a sentence is the least within
+``SENTENCE_WORDS`` words (see ``cuts_in_runs``).  The cuts follow from the sentences
+alone, so a passage copied into the middle of another text is cut there as it was at
+home, but for a few words at its ends if short sentences surround it.  Paragraphs are
 compared as sets of five-word shingles.  MinHash values in ``BANDS`` bands of
 ``ROWS`` find the candidates; with 5 bands of 2, two paragraphs of similarity 0.8
 miss each other once in 160 times and closer ones hardly ever.  The exact Jaccard
@@ -40,6 +43,34 @@ _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(
     1, 2**63, size=BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
+def cuts_in_runs(stop: np.ndarray, certain: np.ndarray, sentence: np.ndarray) -> np.ndarray:
+    """Which of the sentence ends that are not ``certain`` cuts are cuts as well.
+
+    ``stop`` is the last word of each sentence and ``sentence`` its hash.  An end before
+    a long sentence comes first, others by hash; one is a cut if none within
+    ``SENTENCE_WORDS`` words comes before it, which leaves as many words between cuts.
+    A run of one repeated sentence has equal hashes and is cut at its start only.
+    """
+    fixed = stop[certain]
+    after = np.searchsorted(fixed, stop)
+    before_it = np.append(-1, fixed)[after]
+    far = (stop - before_it >= SENTENCE_WORDS) & (fixed[after] - stop >= SENTENCE_WORDS)
+    open_ends = np.flatnonzero(~certain & far)
+    long_next = stop[np.minimum(open_ends + 1, len(stop) - 1)] - stop[open_ends] >= SENTENCE_WORDS
+    rank = np.where(long_next, np.uint64(0), sentence[open_ends] | np.uint64(1))
+    place = stop[open_ends]
+    least = np.ones(len(open_ends), dtype=bool)
+    # Each sentence has a word, so only the next few ends can be this near.
+    for step in range(1, min(SENTENCE_WORDS, len(open_ends))):
+        near = place[step:] - place[:-step] < SENTENCE_WORDS
+        later_first = rank[step:] < rank[:-step]
+        least[:-step] &= ~(near & later_first)
+        least[step:] &= ~(near & ~later_first)
+    cuts = np.zeros(len(stop), dtype=bool)
+    cuts[open_ends[least]] = True
+    return cuts
+
+
 def cut_paragraphs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """Text index, first byte, size, content hash and band keys of every paragraph."""
     words = find_words(data, bounds)
@@ -52,8 +83,11 @@ def cut_paragraphs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ..
     last_word = np.append(words.text[1:] != words.text[:-1], True)
     stops = last_word | (ends[following] > ends[words.end])
     stop = np.flatnonzero(stops)
-    long_enough = np.diff(stop, prepend=-1) >= SENTENCE_WORDS
-    last = stop[long_enough | last_word[stop]]
+    begin = np.append(0, stop[:-1] + 1)
+    in_sentence = (np.arange(n) - np.repeat(begin, stop - begin + 1)).astype(np.uint64)
+    sentence = np.add.reduceat(mix(words.hash + in_sentence * _FACTORS[0]), begin)
+    certain = (stop - begin + 1 >= SENTENCE_WORDS) | last_word[stop]
+    last = stop[certain | cuts_in_runs(stop, certain, sentence)]
     first = np.append(0, last[:-1] + 1)
     count = last - first + 1
     paragraph = np.repeat(np.arange(len(first)), count)

@@ -133,6 +133,17 @@ def test_paragraph_copied_into_another_text_is_found(spark):
     assert sum(r["size"] for r in found) > 0.7 * len(passage)
 
 
+def test_repeated_short_lines_are_found_between_other_sentences(spark):
+    lines = "\n".join(" ".join(prose(s, 5)) for s in range(300, 312)) + "\n"
+    other = "\n".join(" ".join(prose(s, 4)) for s in range(320, 330)) + "\n"
+    texts = {1: lines + " ".join(prose(341, 15)) + ".", 2: lines + " ".join(prose(342, 15)) + ".",
+             3: other + lines + " ".join(prose(343, 15)) + ".", 4: " ".join(prose(344, 9)) + ". " + lines}
+    found = repeated_paragraphs(table(spark, texts)).collect()
+    sizes = {i: sum(r["size"] for r in found if r.doc_id == i) for i in texts}
+    assert sizes[1] == 0 and sizes[2] == len(lines)
+    assert min(sizes[3], sizes[4]) > 0.6 * len(lines)
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = " ".join(prose(31, 30))
     edited = item.replace(item[50], "z", 1).replace(" ", "\n", 3)

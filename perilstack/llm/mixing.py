@@ -14,6 +14,7 @@ once and the others more often: mixing repeats documents and drops none.
 Domains are languages here; any column with labels will do.  Defined cases: a
 text without words has no tokens, belongs to the domains evenly and is used
 once; a domain without tokens cannot be filled and is left out of the targets;
+a domain without a target keeps the tokens it has;
 repeated rows are rated alike; without labelled documents every rate is 1.
 """
 
@@ -82,6 +83,7 @@ def fit_rates(shares: DataFrame, domains: list[str], targets: dict[str, float])
     wanted /= wanted.sum()
     filled = wanted > 0
     goal = wanted * (tokens[filled] / wanted[filled]).max()
+    goal = np.where([domain in targets for domain in domains], goal, tokens)
     for _ in range(STEPS):
         excess = tokens - goal
         if np.abs(excess).max() <= TOLERANCE * goal.sum():

@@ -208,3 +208,13 @@ def test_languages_and_mixing(spark):
          (3, "http://b.example/", None)], "page_id long, url string, html string")
     found = {r.page_id: r.language for r in detect_languages(pages, docs).collect()}
     assert found[1] == "fr" and found[2] == "en" and len(found) == 3
+
+
+def test_domains_without_a_target_are_used_once(spark):
+    """Three made-up languages with their own words, of which one has no target."""
+    texts = {i: " ".join(random.Random(i).choices(WORDS[i % 3 * 130:][:130], k=50)) for i in range(90)}
+    docs = (table(spark, texts)
+            .withColumn("lang", F.element_at(F.array(*map(F.lit, ["en", "fr", "it"])),
+                                             (F.col("doc_id") % 3 + 1).cast("int"))))
+    rates = {r.doc_id: r.rate for r in mixing_rates(docs, {"en": 0.5, "fr": 0.5}).collect()}
+    assert all(abs(rate - 1) < 0.1 for rate in rates.values())

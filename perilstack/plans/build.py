@@ -81,8 +81,6 @@ def materialize_all(w, root: str, names: Sequence[str] = tuple(BUILD_GRAPH), thr
     the build graph are independent and are submitted as concurrent Spark
     jobs.  Returns the warehouse, its tables now reading the written copies."""
     spark = w.spark
-    for name in ("stg_product_lines", "product_lines"):
-        getattr(w, name)
 
     def write(name: str) -> tuple[str, str]:
         path = f"{root.rstrip('/')}/{name}"

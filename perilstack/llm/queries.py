@@ -6,15 +6,19 @@ and the other tables, and reads its tables whole.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perilstack.llm.clustering import cluster_vectors
 from perilstack.llm.contamination import find_contamination
 from perilstack.llm.labelled import id_hash
 from perilstack.llm.language import detect_languages
 from perilstack.llm.licenses import find_licenses
 from perilstack.llm.mixing import mixing_rates
 from perilstack.llm.near_duplicates import near_duplicate_classes
+from perilstack.llm.packing import pack_documents
 from perilstack.llm.passages import repeated_paragraphs
 from perilstack.llm.quality import GOOD_FROM, score_quality
 from perilstack.llm.repeats import remove_repeats
@@ -89,3 +93,26 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_paragraph_places(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of a document that has an earlier one like it."""
     return repeated_paragraphs(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document stands in sequences of 2048 token ids.
+
+    The vocabulary is read from the folder that ``TOKENIZER_DIR`` names.
+    """
+    pieces = pack_documents(_table(spark, folder, "documents"),
+                            os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of all embeddings; hashes of the ids choose the first centroids."""
+    vectors = scaled_to_integers(_table(spark, folder, "embeddings"))
+    first = (vectors.where((F.size("vector") == 64) & F.col("vec_id").isNotNull())
+             .select("vector", F.sha2(F.concat(F.lit("2:"), "vec_id"), 256).alias("number"))
+             .orderBy("number", "vector").limit(40))
+    return (cluster_vectors(vectors, 64, first, rounds=5)
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                    F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+                    .alias("centroid_sha256")))

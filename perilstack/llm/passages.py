@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilstack.llm.arrays import Words, find_words, mix, shingles, text_chunks
@@ -71,13 +71,16 @@ def cuts_in_runs(stop: np.ndarray, certain: np.ndarray, sentence: np.ndarray) ->
     return cuts
 
 
-def cut_paragraphs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text index, first byte, size, content hash and band keys of every paragraph."""
+def cut_paragraphs(data: np.ndarray, bounds: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, tuple]:
+    """Words, and first word, word count and place of every paragraph that is long enough.
+
+    A place is the text index, first byte, size in bytes and content hash.
+    """
     words = find_words(data, bounds)
     n = len(words.hash)
     if n == 0:
         none = np.zeros(0, np.int64)
-        return none, none, none, none, np.zeros((0, BANDS), np.int64)
+        return words, none, none, (none, none, none, none)
     ends = np.concatenate([[0], np.cumsum(_ENDS[data])])
     following = np.append(words.start[1:], len(data))
     last_word = np.append(words.text[1:] != words.text[:-1], True)
@@ -90,36 +93,49 @@ def cut_paragraphs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ..
     last = stop[certain | cuts_in_runs(stop, certain, sentence)]
     first = np.append(0, last[:-1] + 1)
     count = last - first + 1
-    paragraph = np.repeat(np.arange(len(first)), count)
-    place = (np.arange(n) - first[paragraph]).astype(np.uint64)
+    place = (np.arange(n) - np.repeat(first, count)).astype(np.uint64)
     content = np.add.reduceat(mix(words.hash + place * _FACTORS[0]), first)
-    owner, found = shingles(Words(paragraph, words.start, words.end, words.hash), len(first))
+    text = words.text[first]
+    finish = np.where(last_word[last], bounds[text + 1], following[last])
+    keep = count >= SENTENCE_WORDS
+    return words, first[keep], count[keep], tuple(x[keep] for x in (
+        text, words.start[first] - bounds[text], finish - words.start[first], content.view(np.int64)))
+
+
+def band_keys(words: Words, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Bucket of every given paragraph (rows) in every band (columns)."""
+    place = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+    own = Words(np.repeat(np.arange(len(first)), count), words.start[place], words.end[place], words.hash[place])
+    owner, found = shingles(own, len(first))
     begins = np.flatnonzero(np.diff(owner, prepend=-1))
     keys = np.zeros((len(first), BANDS), dtype=np.uint64)
-    for k, factor in enumerate(_FACTORS):
+    for k, factor in enumerate(_FACTORS if len(first) else []):
         value = found * factor
         value ^= value >> np.uint64(32)
         least = np.minimum.reduceat(value * factor, begins)
         keys[:, k // ROWS] = mix(keys[:, k // ROWS] + least + np.uint64(k))
-    text = words.text[first]
-    finish = np.where(last_word[last], bounds[text + 1], following[last])
-    keep = count >= SENTENCE_WORDS
-    return tuple(x[keep] for x in (text, words.start[first] - bounds[text],
-                                   finish - words.start[first], content.view(np.int64),
-                                   keys.view(np.int64)))
+    return keys.view(np.int64)
 
 
-def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Content and place of every paragraph."""
     for batch in batches:
         for row, data, bounds in text_chunks(batch.column(1)):
-            text, start, size, content, keys = cut_paragraphs(data, bounds)
-            yield pa.record_batch(
-                [pa.array(content), batch.column(0).take(pa.array(row + text)), pa.array(start),
-                 pa.array(size), *[pa.array(keys[:, band]) for band in range(BANDS)]],
-                names=["content", "doc_id", "start", "size", *_BAND_NAMES])
+            *_, (text, start, size, content) = cut_paragraphs(data, bounds)
+            yield pa.record_batch([pa.array(content), batch.column(0).take(pa.array(row + text)),
+                                   pa.array(start), pa.array(size)],
+                                  names=["content", "doc_id", "start", "size"])
 
 
-_BAND_NAMES = [f"band{band}" for band in range(BANDS)]
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Buckets of every paragraph; one that repeats nearby is reported once."""
+    for batch in batches:
+        for _, data, bounds in text_chunks(batch.column(0)):
+            words, first, count, (*_, content) = cut_paragraphs(data, bounds)
+            content, one = np.unique(content, return_index=True)
+            keys = band_keys(words, first[one], count[one])
+            yield pa.record_batch([pa.array(keys.ravel()), pa.array(np.repeat(content, BANDS))],
+                                  names=["bucket", "doc_id"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,22 +159,23 @@ def repeated_paragraphs(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    columns = ", ".join(f"{name} long" for name in
-                        ["content", "doc_id", "start", "size", *_BAND_NAMES])
     path = scratch_path(spark, "paragraphs")
-    texts.mapInArrow(_paragraphs, columns).write.parquet(path)
+    texts.mapInArrow(_places, "content long, doc_id long, start long, size long").write.parquet(path)
     found = spark.read.parquet(path)
 
-    contents = found.groupBy("content").agg(F.count("doc_id").alias("n"),
-                                            *[F.max(name).alias(name) for name in _BAND_NAMES])
-    members = contents.select(F.col("content").alias("doc_id"),
-                              F.explode(F.array(*_BAND_NAMES)).alias("bucket"))
-    shared = (members.groupBy("bucket").agg(F.min("doc_id").alias("one"), F.max("doc_id").alias("two"))
-              .where("one < two").select("bucket"))
-    members = cut_lineage(members.join(shared, "bucket"))
-    wanted = (found.join(members.select(F.col("doc_id").alias("content")).distinct(), "content")
-              .groupBy("content").agg(F.min(F.struct("doc_id", "start", "size")).alias("at"))
-              .groupBy("at.doc_id")
+    # A paragraph is known by its content here; what shares no bucket with another leaves.
+    bucket = Window.partitionBy("bucket")
+    members = cut_lineage(
+        texts.select("text").mapInArrow(_buckets, "bucket long, doc_id long")
+        .repartition("bucket").distinct()
+        .withColumn("shared", F.min("doc_id").over(bucket) < F.max("doc_id").over(bucket))
+        .where("shared").select("bucket", "doc_id"))
+    compared = members.select(F.col("doc_id").alias("content")).distinct().withColumn("compared", F.lit(True))
+    contents = cut_lineage(
+        found.groupBy("content").agg(F.count("doc_id").alias("n"),
+                                     F.min(F.struct("doc_id", "start", "size")).alias("at"))
+        .join(compared, "content", "left").where("n > 1 or compared"))
+    wanted = (contents.where("compared").groupBy("at.doc_id")
               .agg(F.collect_list(F.struct("content", "at.start", "at.size")).alias("wanted")))
     pieces = cut_lineage(texts.join(wanted, "doc_id").select(F.col("text").cast("binary"), "wanted")
                          .mapInArrow(_cut_out, "doc_id long, text string"))
@@ -172,7 +189,7 @@ def repeated_paragraphs(documents: DataFrame) -> DataFrame:
     repeated = (contents.where("n > 1").select(F.col("content").alias("id"))
                 .join(classes, "id", "full")
                 .select(F.col("id").alias("content"), F.coalesce("component", "id").alias("class_id")))
-    places = found.select("content", "doc_id", "start", "size").join(repeated, "content").distinct()
+    places = found.join(repeated, "content").distinct()
     first = places.groupBy("class_id").agg(F.min(F.struct("doc_id", "start")).alias("kept"))
     return (places.join(first, "class_id")
             .where(F.struct("doc_id", "start") > F.col("kept"))

@@ -10,13 +10,16 @@ case with every run of other characters than letters and digits as one space.
 The items travel to every task in groups of at most ``GROUP_BYTES``; each group
 costs one pass over the documents.
 
-Defined cases: NULL and empty texts hold nothing; an item shorter than one piece
-is too short to tell and is ignored, as are items with a NULL id; repeated rows
+An item shorter than one piece has no budget: it counts where it stands as whole words.
+
+Defined cases: NULL and empty texts hold nothing; items without a letter or digit or
+with a NULL id are ignored; documents with a NULL ``doc_id`` count as one; repeated rows
 count once; other columns are ignored; an empty benchmark gives no rows.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from math import ceil
@@ -95,6 +98,7 @@ class ItemSearch:
 
     def __init__(self, items: pa.Table):
         self.ids, self.patterns, self.lengths, self.budgets = [], [], [], []
+        self.short: dict[int, dict[bytes, list[int]]] = defaultdict(dict)
         hashes, owners, offsets = [], [], []
         texts = items["text"].combine_chunks()
         for first, data, bounds in text_chunks(texts):
@@ -103,6 +107,9 @@ class ItemSearch:
                 item = data[bounds[i]:bounds[i + 1]]
                 item = item[:-1] if len(item) and item[-1] == 32 else item
                 if len(item) < PIECE_BYTES:
+                    if len(item):
+                        self.short[len(item)].setdefault(item.tobytes(), []).append(
+                            items["item_id"][first + i].as_py())
                     continue
                 budget, starts = cut_item(len(item))
                 hashes.append(piece_hashes(item)[starts])
@@ -121,8 +128,27 @@ class ItemSearch:
         self.present = np.zeros(1 << TABLE_BITS, dtype=bool)
         self.present[self.hashes >> np.uint64(64 - TABLE_BITS)] = True
 
+    def search_short(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Text and item id wherever an item shorter than a piece stands as whole words."""
+        border = np.append(data == 32, True)
+        border[bounds] = True
+        begins = np.append(True, data == 32)
+        begins[bounds] = True
+        for length, items in self.short.items():
+            at = np.flatnonzero(begins[:max(len(data) - length + 1, 0)])
+            at = at[border[at + length]]
+            text = np.searchsorted(bounds, at, side="right") - 1
+            whole = at + length <= bounds[text + 1]
+            at, text = at[whole], text[whole]
+            windows = np.ascontiguousarray(data[at[:, None] + np.arange(length)])
+            found, one = np.unique(windows.view(f"V{length}")[:, 0], return_inverse=True)
+            known = [items.get(bytes(window), []) for window in found]
+            hit = np.array([bool(ids) for ids in known], dtype=bool)[one]
+            for i, window in set(zip(text[hit].tolist(), one[hit].tolist(), strict=True)):
+                yield from ((i, item) for item in known[window])
+
     def search(self, data: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], int]:
-        """Edit distance of every (text, item) whose distance is within the item's budget."""
+        """Edit distance of every text and item id whose distance is within the item's budget."""
         data, bounds = plain_bytes(data, bounds)
         found = piece_hashes(data)
         at = np.flatnonzero(self.present[found >> np.uint64(64 - TABLE_BITS)])
@@ -150,7 +176,8 @@ class ItemSearch:
             distance = closest(self.patterns[item], self.lengths[item], data[first:last].tobytes())
             if distance <= budget:
                 results[i, item] = min(distance, results.get((i, item), distance))
-        return results
+        return ({(i, self.ids[item]): distance for (i, item), distance in results.items()}
+                | dict.fromkeys(self.search_short(data, bounds), 0))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -177,7 +204,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                     results = search.search(data, bounds)
                     yield pa.record_batch(
                         [batch.column(0).take(pa.array([first + i for i, _ in results], pa.int64())),
-                         pa.array([search.ids[j] for _, j in results], pa.int64()),
+                         pa.array([item for _, item in results], pa.int64()),
                          pa.array(list(results.values()), pa.int32())],
                         names=["doc_id", "item_id", "distance"])
 

@@ -1,6 +1,7 @@
 """Corpus operators on small made-up tables, against brute force where it exists."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -148,13 +149,29 @@ def test_benchmark_items_are_found_with_edits(spark):
     item = " ".join(prose(31, 30))
     edited = item.replace(item[50], "z", 1).replace(" ", "\n", 3)
     texts = {1: "x y " + item + " z", 2: "intro " + edited, 3: " ".join(prose(32, 80)), 4: None, 5: item[:60]}
-    benchmark = spark.createDataFrame([(7, item), (7, item), (8, None), (9, "tiny"), (None, item)],
+    benchmark = spark.createDataFrame([(7, item), (7, item), (8, None), (9, "?!"), (None, item)],
                                       "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_contamination(table(spark, texts), benchmark).collect()}
     assert found == {(1, 7), (2, 7)}
     assert find_contamination(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    rng = random.Random(8)
+    texts = {i: rng.choice([" ", ", ", "\n"]).join(rng.choices(["A", "b", "ab", "ba?", "é"], k=rng.randrange(9)))
+             for i in range(200)} | {900: None, 901: "", 902: "ab"}
+    items = {1: "a b", 2: "AB", 3: "é", 4: "ab.", 5: "b a ba é", 6: "abab", 7: " "}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+
+    def plain(text):
+        return f" {' '.join(re.findall('[a-z0-9é]+', (text or '').lower()))} "
+
+    expected = {(d, i) for d, text in texts.items() for i, item in items.items()
+                if plain(item).strip() and plain(item) in plain(text)}
+    found = {(r.doc_id, r.item_id) for r in find_contamination(table(spark, texts), benchmark).collect()}
+    assert found == expected
+
+
 def test_license_notices(spark):
     words = " ".join(prose(41, 50))
     texts = {1: f"{words}\nReleased under the MIT License.", 2: f"licensed under cc by-nc 4.0 {words}",

@@ -4,6 +4,11 @@ Each stage takes all documents that the one before it kept and is written as
 Parquet before the next reads it, so a lost executor or a restart costs one stage
 at most.  All stages but the last return the columns of ``documents``; the last
 adds how often to use each document.
+
+Defined cases: rows that repeat a ``doc_id`` and text become one; NULL and empty texts
+are judged like others; a row with a NULL ``doc_id`` is judged by its own text alone, so
+the stages that compare documents keep it; further columns are carried along under any
+name, but for ``rate`` and ``copies``, which the last stage sets; empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -27,18 +32,20 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near-duplicates."""
-    kept = near_duplicate_classes(docs).where("is_kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    copies = near_duplicate_classes(docs).where("not is_kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without strings of 100 bytes seen earlier; texts with nothing left go."""
     text = F.try_validate_utf8(F.col("kept").cast("string"))
     text = F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept")), "�", ""))
-    rest = remove_repeats(docs).where("n_spans = 0 or length(kept) > 0")
-    rest = rest.withColumn("text", F.when(F.col("n_spans") > 0, text).otherwise(F.col("text")))
-    n_chars = F.when(F.col("n_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return rest.withColumn("n_chars", n_chars).select(docs.columns)
+    rest = remove_repeats(docs.select("doc_id", "text", F.struct(docs.columns).alias("row")))
+    cut = F.col("n_spans") > 0
+    new = {"text": F.when(cut, text).otherwise(F.col("text"))}
+    new["n_chars"] = F.when(cut, F.length(new["text"]).cast("long")).otherwise(F.col("row.n_chars"))
+    return (rest.where(~cut | (F.length("kept") > 0))
+            .select(*[new.get(name, F.col("row").getField(name)).alias(name) for name in docs.columns]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +57,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its ``rate`` and the whole number of ``copies`` to use."""
-    rates = mixing_rates(docs).groupBy("doc_id").agg(F.max("rate").alias("rate"),
-                                                     F.max("copies").alias("copies"))
-    return docs.join(rates, "doc_id").where("copies > 0").select(*docs.columns, "rate", "copies")
+    rates = (mixing_rates(docs).groupBy("doc_id")
+             .agg(F.max("rate").alias("rate"), F.max("copies").alias("copies")))
+    return (docs.drop("rate", "copies").join(rates, "doc_id", "left")
+            .withColumns({"rate": F.coalesce("rate", F.lit(1.0)), "copies": F.coalesce("copies", F.lit(1))}))
 
 
 STAGES = [

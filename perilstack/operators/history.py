@@ -56,14 +56,13 @@ def scd2_from_samples(samples: DataFrame, key: str, sample_col: str,
     opens at the first sample of a key and at every sample whose checked
     columns differ from the previous sample's; it starts at ``updated_at`` and
     ends where the next version starts.  Unchecked columns keep the values of
-    the sample that opened the version.  ``sample_col`` is dropped.
+    the sample that opened the version, ``sample_col`` among them.
     """
     kept = collapse_changes(samples, key, [F.col(sample_col).asc()], check_cols)
     w = Window.partitionBy(key).orderBy(F.col(sample_col).asc())
     return (kept.withColumn("valid_from", F.col(updated_at))
             .withColumn("valid_to", F.lead("valid_from").over(w))
-            .withColumn("scd_id", scd_id(key, "valid_from"))
-            .drop(sample_col))
+            .withColumn("scd_id", scd_id(key, "valid_from")))
 
 
 def scd2_snapshot(history: DataFrame | None, state: DataFrame, key: str,

@@ -33,9 +33,7 @@ MODEL_SQL = {
     "policy_history_backfill": h.POLICY_HISTORY_BACKFILL_SQL,
     "in_force_by_line_month": h.IN_FORCE_BY_LINE_MONTH_SQL,
     "dim_policy": m.DIM_POLICY_SQL,
-    "fct_premium_earned": m.FCT_PREMIUM_EARNED_SQL,
     "claims_aging": m.CLAIMS_AGING_SQL,
-    "loss_ratio_monthly": m.LOSS_RATIO_MONTHLY_SQL,
     "triangle_cohort": a.TRIANGLE_COHORT_SQL,
     "paid_loss_triangle": a.PAID_LOSS_TRIANGLE_SQL,
     "incurred_loss_triangle": a.INCURRED_LOSS_TRIANGLE_SQL,
@@ -51,7 +49,7 @@ MODEL_SQL = {
 # Tables that the statements read and that have no statement themselves.
 GIVEN_TABLES = ["stg_product_lines", "stg_customers", "stg_policies", "stg_policy_changes",
                 "stg_premiums", "claim_headers", "stg_claims", "stg_claim_payments",
-                "claim_payment_totals", "claims_enriched", "dim_customer", "fct_claims",
+                "claim_payment_totals", "claims_enriched", "dim_customer", "fct_premium_earned", "fct_claims",
                 "fct_claim_payments"]
 
 # Jobs tested against a statement (the internal models are left out).

@@ -104,8 +104,9 @@ def claims_aging_month_end_series(claims_at_end: DataFrame, payments: DataFrame,
                  .withColumn("as_of_date", F.last_day("_m"))
                  .join(spread, ["claim_id", "as_of_date"], "left"))
     zero = F.lit(0).cast("decimal(28,2)")
+    # Without payments the total is zero; with NULL amounts only it is unknown.
     net_paid = F.when(F.col("_n_to_date").isNull(), zero).otherwise(
-        F.coalesce(F.col("_paid_to_date"), zero)).cast("decimal(28,2)")
+        F.col("_paid_to_date")).cast("decimal(28,2)")
     at_m = (per_month.withColumn("net_paid", net_paid)
             .withColumn("incurred_loss", (net_paid + F.col("case_reserve")).cast("decimal(28,2)"))
             .withColumn("days_open", F.datediff(F.coalesce("closed_date", "as_of_date"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -9,7 +11,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from perilstack.plans import checks
+from perilstack.sources import storage
 from perilstack.sources.feeds import FEED_NAMES, feed_schema, scan_raw_table
+from perilstack.sources.sinks import publish_table, publish_view
+
+# Folder of the records that name the published tables of a build.
+PUBLISHED = "_PUBLISHED"
 
 # Every table of a build, in an order where each table comes after the tables
 # it reads, with the tables it reads directly.
@@ -95,26 +102,54 @@ def materialize_all(w, root: str, names: Sequence[str] = tuple(BUILD_GRAPH), thr
 
 
 def build_warehouse(w, root: str) -> DataFrame:
-    """Build every table, run all checks, and report each table's status.
+    """Write every table, run all checks, then publish what may be used.
 
-    A table is 'skipped' (NULL row count) when an error-severity check failed
-    on a table it reads, directly or through others; otherwise it is 'built'
-    with its row count.  Warnings never skip.  The quality report is written
-    next to the tables.
+    The tables are written to a folder of their own, where no reader looks.  A table
+    is 'skipped' (NULL row count) when an error-severity check failed on a table it
+    reads, directly or through others; otherwise it is 'built' with its row count.
+    Warnings never skip.  One record then publishes all built tables and the quality
+    report at once, see ``published_tables``; skipped ones stay as published before.
     """
     spark = w.spark
-    materialize_all(w, root)
-    report = checks.quality_report(spark, checks.all_violations(w))
-    report.write.mode("overwrite").parquet(f"{root.rstrip('/')}/quality_report")
-    failed = {r["check_name"] for r in spark.read.parquet(f"{root.rstrip('/')}/quality_report")
+    root = root.rstrip("/")
+    folder = f"{root}/build-{uuid.uuid4().hex[:12]}"
+    materialize_all(w, folder)
+    checks.quality_report(spark, checks.all_violations(w)).write.parquet(f"{folder}/quality_report")
+    failed = {checked_table(r["check_name"]) for r in spark.read.parquet(f"{folder}/quality_report")
               .where(F.col("status") == "fail").select("check_name").collect()}
-    failed_tables = {checked_table(name) for name in failed}
     counts = table_row_counts(w, list(BUILD_GRAPH))
-    rows = []
-    for name in BUILD_GRAPH:
-        skipped = bool(upstream(name) & failed_tables)
-        rows.append((name, "skipped" if skipped else "built", None if skipped else counts[name]))
-    return spark.createDataFrame(rows, "mart string, status string, row_count bigint")
+    built = [name for name in BUILD_GRAPH if not upstream(name) & failed]
+    storage.commit(spark, f"{root}/{PUBLISHED}", json.dumps(
+        published_tables(spark, root) | {name: f"{folder}/{name}" for name in [*built, "quality_report"]}))
+    return spark.createDataFrame(
+        [(name, "built", counts[name]) if name in built else (name, "skipped", None) for name in BUILD_GRAPH],
+        "mart string, status string, row_count bigint")
+
+
+def published_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Path of every table that builds below ``root`` have published."""
+    return json.loads(storage.last_commit(spark, f"{root.rstrip('/')}/{PUBLISHED}") or "{}")
+
+
+# Models published as views, in an order where each comes after those it reads.
+VIEW_MODELS = (
+    "stg_product_lines", "stg_customers", "stg_policies", "stg_policy_changes", "stg_premiums", "stg_claims",
+    "stg_claim_payments", "policy_state_as_of", "premium_earned_installments", "claim_payment_totals",
+    "claims_enriched")
+
+
+def publish_models(w, root: str) -> dict[str, str]:
+    """Publish staged and intermediate models under their names; returns each one's kind.
+
+    Policy versions are costly and read often, so they are a table, and with them the
+    events that the views on policies read; all others are views that show later
+    arrivals at once.
+    """
+    w.override("policy_events", publish_table(w.policy_events, "policy_events", root))
+    publish_table(w.policy_versions, "policy_versions", root)
+    for name in VIEW_MODELS:
+        publish_view(getattr(w, name), name)
+    return {"policy_versions": "table"} | dict.fromkeys(VIEW_MODELS, "view")
 
 
 def table_row_counts(w, names: list[str]) -> dict[str, int]:

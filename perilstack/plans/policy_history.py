@@ -69,11 +69,16 @@ def policy_month_end_states(events: DataFrame, start: dt.date, end: dt.date) ->
         "coverage_limit", "deductible", "state_updated_at")
 
 
-def policy_history_backfill(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """The Type 2 history of month-end snapshots from ``start`` to ``end``, in one job."""
+def policy_history(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """``policy_history_backfill`` with the ``month_end`` that added each version."""
     samples = month_end_states(events, start, end)
     return scd2_from_samples(samples, "policy_id", "month_end", CHECK_COLUMNS,
-                             "state_updated_at").select(*HISTORY_COLUMNS)
+                             "state_updated_at").select(*HISTORY_COLUMNS, "month_end")
+
+
+def policy_history_backfill(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The Type 2 history of month-end snapshots from ``start`` to ``end``, in one job."""
+    return policy_history(events, start, end).select(*HISTORY_COLUMNS)
 
 
 def policy_snapshot_step(history: DataFrame | None, state: DataFrame) -> DataFrame:

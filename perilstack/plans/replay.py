@@ -26,7 +26,7 @@ PROGRESS = "_PROGRESS"
 
 
 def read_progress(spark, root: str) -> tuple[dt.date, int] | None:
-    text = storage.read_text(spark, f"{root}/{PROGRESS}")
+    text = storage.last_commit(spark, f"{root}/{PROGRESS}")
     if not text:
         return None
     day, version = text.split()
@@ -52,7 +52,6 @@ def snapshot_replay(w, root: str, stop_after: int | None = None) -> DataFrame:
             break
         state = w.policy_state_at(month_end)
         history = table.write(policy_snapshot_step(history, state))
-        storage.write_text(spark, f"{root}/{PROGRESS}",
-                           f"{month_end.isoformat()} {table.current_version()}")
+        storage.commit(spark, f"{root}/{PROGRESS}", f"{month_end.isoformat()} {table.current_version()}")
         steps += 1
     return history

@@ -26,7 +26,8 @@ class Warehouse:
     # is written once as Parquet and read back, so a plan that needs it in many
     # places (loss ratio reads staged policies through seven paths) computes
     # it once, and readers still get column pruning and filter pushdown.
-    SHARED_MODELS = ("stg_policies", "stg_claim_payments", "policy_events", "claims_enriched")
+    SHARED_MODELS = ("stg_policies", "stg_claim_payments", "policy_events", "policy_history",
+                     "claims_enriched")
 
     def __init__(self, spark: SparkSession, feeds: dict[str, DataFrame],
                  params: RunParams = DEFAULT_PARAMS, shared_root: str | None = None):
@@ -121,10 +122,14 @@ class Warehouse:
         return policy_history.policy_month_end_states(
             self.policy_events, self.params.history_start, self.params.history_end)
 
+    @cached_property
+    def policy_history(self) -> DataFrame:
+        return self._shared("policy_history", policy_history.policy_history(
+            self.policy_events, self.params.history_start, self.params.history_end))
+
     @cached_property
     def policy_history_backfill(self) -> DataFrame:
-        return policy_history.policy_history_backfill(
-            self.policy_events, self.params.history_start, self.params.history_end)
+        return self.policy_history.select(*policy_history.HISTORY_COLUMNS)
 
     @cached_property
     def premium_earned_installments(self) -> DataFrame:
@@ -151,7 +156,7 @@ class Warehouse:
 
     @cached_property
     def dim_policy(self) -> DataFrame:
-        return marts.dim_policy(self.policy_history_backfill, self.stg_product_lines)
+        return marts.dim_policy(self.policy_history, self.stg_product_lines)
 
     @cached_property
     def fct_premium_earned(self) -> DataFrame:

@@ -8,7 +8,9 @@ column is missing or has another type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from perilstack.sources import storage
@@ -101,17 +103,56 @@ def scan_raw_table(spark: SparkSession, name: str, location: str, allow_more: bo
     return conform(spark.read.parquet(path), name, allow_more)
 
 
+# Quotes are doubled inside quoted fields, so backslashes are ordinary text; fields keep
+# their padding and line breaks; NULL is an empty field.
+CSV_FORMAT = {
+    "header": True, "quote": '"', "escape": '"', "lineSep": "\n", "nullValue": "", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def load_csv_feed(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read a headed CSV feed with its declared schema.
+    """Read a headed CSV feed (a file or a folder of them) with its declared schema.
 
-    Dates and codes stay text, cents are ``bigint`` and empty fields are NULL.
+    Dates and codes stay text, cents are ``bigint`` and empty fields are NULL.  A
+    missing file fails here; a header that differs from the declared columns and a
+    value that does not fit its type fail the job that reads them.  Fields may hold
+    line breaks, so each file is read by one task: land large feeds as many files.
     """
-    return (spark.read.schema(feed_schema(name))
-            .option("header", True)
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"feed {name} not found at {path}")
+    return (spark.read.schema(feed_schema(name)).options(**CSV_FORMAT)
+            .option("multiLine", True)
             .option("mode", "FAILFAST")
+            # The header is compared with all declared columns, whatever a job reads.
+            .option("enforceSchema", False).option("columnPruning", False)
             .csv(path))
 
 
+def column_profile(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Rows, filled values and distinct values of every column of every feed.
+
+    Values are counted as text per column and value first, so a value that fills
+    a column is reduced before the shuffle.
+    """
+    profiles = []
+    for name, df in feeds.items():
+        values = F.explode(F.array(*[
+            F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            for i, c in enumerate(df.columns, 1)]))
+        counted = df.select(values.alias("v")).groupBy("v.position", "v.column_name", "v.value").count()
+        found = counted.groupBy("position", "column_name").agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("filled_count"),
+            F.count("value").alias("distinct_count"))
+        declared = df.sparkSession.createDataFrame(
+            list(enumerate(df.columns, 1)), "position int, column_name string")
+        profiles.append(declared.join(found, ["position", "column_name"], "left").select(
+            F.lit(name).alias("feed"), "column_name", "position",
+            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "filled_count", "distinct_count")]))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def load_feeds(spark: SparkSession, location: str,
                names: tuple[str, ...] = FEED_NAMES) -> dict[str, DataFrame]:
     """All raw feeds found below ``location``, keyed by feed name."""

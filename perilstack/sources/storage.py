@@ -4,6 +4,9 @@ a cluster)."""
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,16 +30,37 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it atomically where the store can."""
+    """Write a new small text file; it appears whole or not at all.
+
+    Fails when ``path`` exists, so of two writers one wins.
+    """
     fs, jpath = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".inprogress")
-    out = fs.create(tmp, True)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    if fs.exists(jpath) or not fs.rename(tmp, jpath):
+        raise FileExistsError(path)
+
+
+def commit(spark: SparkSession, folder: str, text: str) -> int:
+    """Add ``text`` to the numbered records of ``folder``; returns its number.
+
+    Earlier records stay, so a stop at any time leaves the last one in force.
+    """
+    number = max(_records(spark, folder), default=0) + 1
+    write_text(spark, f"{folder}/r{number:08d}", text)
+    return number
+
+
+def last_commit(spark: SparkSession, folder: str) -> str | None:
+    """The record of ``folder`` in force, or ``None`` before the first."""
+    numbers = _records(spark, folder)
+    return read_text(spark, f"{folder}/r{max(numbers):08d}") if numbers else None
+
+
+def _records(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name[1:]) for name in list_children(spark, folder) if re.fullmatch(r"r\d{8}", name)]
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

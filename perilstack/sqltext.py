@@ -57,17 +57,6 @@ def statement(name: str, bodies: dict[str, str], final: str | None = None) -> st
     return f"WITH {ctes}\nSELECT * FROM {final or name}"
 
 
-def half_up_ratio_sql(num_cents: str, den_cents: str, places: int = 4) -> str:
-    """Exact ``num / den`` rounded half away from zero to ``places``, from
-    integer numerator and denominator, as a decimal; NULL when den is 0."""
-    scale = 10 ** places
-    n, d = f"CAST({num_cents} AS HUGEINT)", f"CAST({den_cents} AS HUGEINT)"
-    q = f"((2 * abs({n}) * {scale} + abs({d})) // (2 * abs({d})))"
-    step = "0." + "0" * (places - 1) + "1"
-    return (f"CASE WHEN {d} <> 0 THEN CAST(CAST(sign({n}) * sign({d}) * {q} AS DECIMAL(18,0)) "
-            f"* {step} AS DECIMAL(10,{places})) END")
-
-
 def cents_sql(expr: str) -> str:
     """A 2-place decimal as integer cents."""
     return f"CAST({expr} * 100 AS HUGEINT)"

@@ -28,7 +28,7 @@ from perilstack.plans.replay import snapshot_replay
 from perilstack.plans.warehouse import Warehouse
 from perilstack.session import scratch_path
 from perilstack.sources.feeds import load_feeds, scan_raw_table
-from perilstack.sources.sinks import VersionedTable
+from perilstack.sources.sinks import VersionedTable, export_csv_parts
 from perilstack.streaming.latest import feed_stream, latest_table_from_stream
 from perilstack.streaming.paid_loss import paid_loss_from_stream
 
@@ -224,6 +224,40 @@ def marts_export(spark, data_dir):
     return spark.createDataFrame(written, "extract string, row_count bigint, header string")
 
 
+# Reserving and pricing -----------------------------------------------------------------
+
+def reserving_extract(spark, data_dir):
+    """Payments of each claim by development month; also written as ordered CSV files."""
+    table = VersionedTable(spark, scratch_path(spark, "reserving")).write(_wh(spark, data_dir).reserving_extract)
+    export_csv_parts(table, scratch_path(spark, "reserving-csv"), ["claim_id", "development_month"])
+    return table
+
+
+def calendar_month_incurred(spark, data_dir):
+    """Paid loss and reserve changes per line and calendar month."""
+    return _wh(spark, data_dir).calendar_month_incurred
+
+
+def loss_ratio_restatement(spark, data_dir):
+    """Trailing loss ratios as reported at each month-end of the year, and as known now."""
+    return _wh(spark, data_dir).loss_ratio_restatement
+
+
+def reserve_adequacy_by_line(spark, data_dir):
+    """Paid on closed claims against their last open reserve."""
+    return _wh(spark, data_dir).reserve_adequacy_by_line
+
+
+def claim_frequency_severity(spark, data_dir):
+    """Claim frequency, severity and loss cost per line and accident month."""
+    return _wh(spark, data_dir).claim_frequency_severity
+
+
+def premium_leakage(spark, data_dir):
+    """Premium written for days after a cancellation."""
+    return _wh(spark, data_dir).premium_leakage
+
+
 # Data checks ---------------------------------------------------------------------------
 
 def check_unique_keys(spark, data_dir):

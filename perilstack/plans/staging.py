@@ -47,9 +47,9 @@ def stg_customers(raw: DataFrame) -> DataFrame:
     return dedupe_latest(cleaned, "customer_id")
 
 
-def stg_policies(raw: DataFrame) -> DataFrame:
-    """Latest arrival of each bound policy, amounts in dollars."""
-    cleaned = raw.select(
+def clean_policies(raw: DataFrame) -> DataFrame:
+    """Bound policies cleaned, not deduplicated."""
+    return raw.select(
         clean_text("policy_id").alias("policy_id"),
         clean_text("policy_number").alias("policy_number"),
         clean_text("customer_id").alias("customer_id"),
@@ -63,12 +63,16 @@ def stg_policies(raw: DataFrame) -> DataFrame:
         clean_code("sales_channel").alias("sales_channel"),
         F.col("_loaded_at"),
     )
-    return dedupe_latest(cleaned, "policy_id")
 
 
-def stg_policy_changes(raw: DataFrame) -> DataFrame:
-    """Endorsements and cancellations; a NULL amount means 'unchanged'."""
-    cleaned = raw.select(
+def stg_policies(raw: DataFrame) -> DataFrame:
+    """Latest arrival of each bound policy, amounts in dollars."""
+    return dedupe_latest(clean_policies(raw), "policy_id")
+
+
+def clean_policy_changes(raw: DataFrame) -> DataFrame:
+    """Policy changes cleaned, not deduplicated."""
+    return raw.select(
         clean_text("change_id").alias("change_id"),
         clean_text("policy_id").alias("policy_id"),
         parse_text_date("change_effective_date").alias("change_effective_date"),
@@ -78,12 +82,16 @@ def stg_policy_changes(raw: DataFrame) -> DataFrame:
         cents_to_dollars("new_deductible_cents").alias("new_deductible"),
         F.col("_loaded_at"),
     )
-    return dedupe_latest(cleaned, "change_id")
 
 
-def stg_premiums(raw: DataFrame) -> DataFrame:
-    """Latest arrival of each installment; zero-length and negative ones stay."""
-    cleaned = raw.select(
+def stg_policy_changes(raw: DataFrame) -> DataFrame:
+    """Endorsements and cancellations; a NULL amount means 'unchanged'."""
+    return dedupe_latest(clean_policy_changes(raw), "change_id")
+
+
+def clean_premiums(raw: DataFrame) -> DataFrame:
+    """Premium installments cleaned, not deduplicated."""
+    return raw.select(
         clean_text("premium_id").alias("premium_id"),
         clean_text("policy_id").alias("policy_id"),
         F.col("installment_number").cast("int").alias("installment_number"),
@@ -92,7 +100,11 @@ def stg_premiums(raw: DataFrame) -> DataFrame:
         cents_to_dollars("written_premium_cents").alias("written_premium"),
         F.col("_loaded_at"),
     )
-    return dedupe_latest(cleaned, "premium_id")
+
+
+def stg_premiums(raw: DataFrame) -> DataFrame:
+    """Latest arrival of each installment; zero-length and negative ones stay."""
+    return dedupe_latest(clean_premiums(raw), "premium_id")
 
 
 def claim_headers(raw: DataFrame) -> DataFrame:

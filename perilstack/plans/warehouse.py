@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from perilstack.config import DEFAULT_PARAMS, RunParams
 from perilstack.plans.build import materialize_all
-from perilstack.plans import actuarial, analytics, intermediate, marts, policy_history, staging
+from perilstack.plans import (actuarial, analytics, intermediate, marts, policy_history, pricing, reserving,
+                              restatement, staging)
 from perilstack.sources.feeds import FEED_NAMES, load_feeds
 
 
@@ -233,3 +234,37 @@ class Warehouse:
                         .withColumn("_day", F.col("coverage_start_date")))
         return analytics.volume_anomaly_monitor(installments, self.fct_claim_payments,
                                                 self.stg_product_lines, p.report_start, p.as_of)
+
+    # Reserving and pricing ---------------------------------------------------
+    @cached_property
+    def reserving_extract(self) -> DataFrame:
+        claims = marts.fct_claims(self.claims_enriched, self.dim_policy, more=("sales_channel",))
+        return reserving.reserving_extract(claims, self.fct_claim_payments, self.params.as_of)
+
+    @cached_property
+    def calendar_month_incurred(self) -> DataFrame:
+        return reserving.calendar_month_incurred(
+            self.fct_premium_earned, self.fct_claim_payments, self.claim_reserve_history,
+            self.claims_enriched, self.stg_product_lines, self.params.report_start, self.params.as_of)
+
+    @cached_property
+    def reserve_adequacy_by_line(self) -> DataFrame:
+        return reserving.reserve_adequacy_by_line(self.claims_enriched, self.claim_headers)
+
+    @cached_property
+    def loss_ratio_restatement(self) -> DataFrame:
+        p = self.params
+        return restatement.loss_ratio_restatement(
+            self.feeds, self.loss_ratio_monthly, self.stg_product_lines, p.report_start,
+            p.as_of.replace(month=1, day=1), p.as_of)
+
+    @cached_property
+    def claim_frequency_severity(self) -> DataFrame:
+        exposure = pricing.exposure_by_month(self.stg_policies, self.policy_events, self.stg_product_lines,
+                                             self.params.report_start, self.params.as_of)
+        return pricing.claim_frequency_severity(exposure, self.fct_claims)
+
+    @cached_property
+    def premium_leakage(self) -> DataFrame:
+        return pricing.premium_leakage(self.stg_premiums, self.premium_earned_installments,
+                                       self.policy_events, self.params.as_of)

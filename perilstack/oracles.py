@@ -18,6 +18,8 @@ from perilstack.plans import loads as ld
 from perilstack.plans import intermediate as i
 from perilstack.plans import marts as m
 from perilstack.plans import policy_history as h
+from perilstack.plans import pricing as p
+from perilstack.plans import reserving as r
 from perilstack.plans import staging as s
 from perilstack.sqltext import statement
 
@@ -40,6 +42,11 @@ MODEL_SQL = {
     "claim_reserve_history": a.CLAIM_RESERVE_HISTORY_SQL,
     "customer_portfolio_by_line": n.CUSTOMER_PORTFOLIO_BY_LINE_SQL,
     "reserve_development_by_line": a.RESERVE_DEVELOPMENT_BY_LINE_SQL,
+    "reserve_adequacy_by_line": r.RESERVE_ADEQUACY_BY_LINE_SQL,
+    "calendar_month_incurred": r.CALENDAR_MONTH_INCURRED_SQL,
+    "reserving_extract": r.RESERVING_EXTRACT_SQL,
+    "claim_frequency_severity": p.CLAIM_FREQUENCY_SEVERITY_SQL,
+    "premium_leakage": p.PREMIUM_LEAKAGE_SQL,
     "mart_row_counts": e.MART_ROW_COUNTS_SQL,
     "events_dedupe_latest": ld.EVENTS_DEDUPE_LATEST_SQL,
     "events_freshness": c.EVENTS_FRESHNESS_SQL,

@@ -86,3 +86,41 @@ def premium_leakage(premiums: DataFrame, earned: DataFrame, events: DataFrame, a
             .agg(F.count(F.lit(1)).alias("installment_count"), F.count_distinct("policy_id").alias("policy_count"),
                  F.sum("written").cast(MONEY).alias("written_premium"),
                  F.sum(F.col("written") - F.coalesce("earned", F.lit(0))).cast(MONEY).alias("refund_exposure")))
+
+
+# DuckDB statements of these models, used to test them; exposure is counted day by day.
+CLAIM_FREQUENCY_SEVERITY_SQL = """
+SELECT product_line_code, accident_month, exposure_days, claim_count, incurred_loss,
+       CASE WHEN exposure_days <> 0 THEN claim_count / (exposure_days / 365.25::DOUBLE) END AS frequency,
+       CASE WHEN claim_count <> 0 THEN CAST(incurred_loss AS DOUBLE) / claim_count END AS severity,
+       CASE WHEN exposure_days <> 0
+            THEN CAST(incurred_loss AS DOUBLE) / (exposure_days / 365.25::DOUBLE) END AS loss_cost
+FROM (SELECT l.product_line_code, CAST(m AS DATE) AS accident_month,
+             (SELECT count(*) FROM generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY) AS d(day)
+              JOIN (SELECT p.product_line_code, p.effective_date, p.expiration_date, min(e.cancellation_date) AS ended
+                    FROM stg_policies p LEFT JOIN policy_events e ON e.policy_id = p.policy_id
+                    GROUP BY p.policy_id, p.product_line_code, p.effective_date, p.expiration_date) t
+                ON day >= t.effective_date AND (t.expiration_date IS NULL OR day < t.expiration_date)
+               AND (t.ended IS NULL OR day < t.ended)
+              WHERE t.product_line_code = l.product_line_code AND date_trunc('month', day) = m) AS exposure_days,
+             (SELECT count(*) FROM fct_claims c
+              WHERE c.product_line_code = l.product_line_code AND c.accident_month = m) AS claim_count,
+             coalesce((SELECT sum(c.incurred_loss) FROM fct_claims c
+                       WHERE c.product_line_code = l.product_line_code AND c.accident_month = m), 0)
+                 AS incurred_loss
+      FROM stg_product_lines l,
+           generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) AS g(m))"""
+
+PREMIUM_LEAKAGE_SQL = """
+SELECT product_line_code, calendar_month, count(*) AS installment_count,
+       count(DISTINCT policy_id) AS policy_count, sum(written) AS written_premium,
+       sum(written - coalesce(earned, 0)) AS refund_exposure
+FROM (SELECT p.premium_id, p.policy_id, CAST(date_trunc('month', p.coverage_start_date) AS DATE) AS calendar_month,
+             any_value(i.product_line_code) AS product_line_code, any_value(p.written_premium) AS written,
+             sum(i.earned_premium) AS earned
+      FROM stg_premiums p
+      JOIN (SELECT policy_id, min(cancellation_date) AS ended FROM policy_events GROUP BY policy_id) c
+        ON c.policy_id = p.policy_id AND c.ended <= DATE '2025-12-31' AND c.ended < p.coverage_end_date
+      JOIN premium_earned_installments i ON i.premium_id = p.premium_id
+      WHERE p.coverage_end_date > p.coverage_start_date GROUP BY ALL)
+GROUP BY ALL"""

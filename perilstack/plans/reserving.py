@@ -42,7 +42,6 @@ def reserving_extract(claims: DataFrame, payments: DataFrame, as_of: dt.date) ->
                     of_type("RECOVERY").alias("recovery"), F.sum("payment_amount").alias("paid")))
     terms = ["policy_id", "product_line_code", "sales_channel", "accident_month", "is_open",
              "coverage_limit_at_loss", "deductible_at_loss", "case_reserve"]
-    # greatest() ignores NULL, so months after an unknown accident month stay unknown.
     month = F.when(F.col("accident_month").isNotNull(), F.greatest(F.lit(0), F.coalesce(
         months_between(F.col("payment_month"), F.col("accident_month")), F.lit(0))))
     known = claims.select("claim_id", *[c for c in terms if c != "case_reserve"],
@@ -114,3 +113,72 @@ def reserve_adequacy_by_line(claims: DataFrame, headers: DataFrame) -> DataFrame
             .withColumn("paid_to_reserve", F.when(
                 F.col("last_open_reserve") != 0,
                 F.col("net_paid").cast("double") / F.col("last_open_reserve").cast("double"))))
+
+
+# DuckDB statements of these models, used to test them.
+_HEADER_TIES = ", ".join(f"{c} ASC NULLS LAST" for c in [
+    "claim_number", "policy_id", "loss_date", "reported_date", "closed_date", "cause_of_loss", "case_reserve"])
+
+RESERVE_ADEQUACY_BY_LINE_SQL = f"""
+SELECT c.product_line_code, CAST(date_trunc('quarter', c.loss_date) AS DATE) AS accident_quarter,
+       count(*) AS closed_claims, count(h.claim_id) AS tested_claims,
+       coalesce(sum(c.net_paid) FILTER (WHERE h.claim_id IS NOT NULL), 0) AS net_paid,
+       coalesce(sum(h.case_reserve), 0) AS last_open_reserve,
+       CASE WHEN sum(h.case_reserve) <> 0
+            THEN CAST(coalesce(sum(c.net_paid) FILTER (WHERE h.claim_id IS NOT NULL), 0) AS DOUBLE)
+                 / CAST(sum(h.case_reserve) AS DOUBLE) END AS paid_to_reserve
+FROM claims_enriched c
+LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY claim_id
+                  ORDER BY _loaded_at DESC NULLS LAST, {_HEADER_TIES}) AS place
+           FROM claim_headers WHERE claim_status = 'OPEN') h
+  ON h.claim_id = c.claim_id AND h.place = 1
+WHERE c.claim_status = 'CLOSED' GROUP BY ALL"""
+
+CALENDAR_MONTH_INCURRED_SQL = """
+SELECT product_line_code, calendar_month, earned_premium, paid_loss, case_reserve, reserve_change,
+       paid_loss + reserve_change AS incurred_loss,
+       CASE WHEN earned_premium <> 0
+            THEN CAST(paid_loss + reserve_change AS DOUBLE) / CAST(earned_premium AS DOUBLE) END AS incurred_ratio,
+       CASE WHEN sum(earned_premium) OVER year <> 0
+            THEN CAST(sum(paid_loss + reserve_change) OVER year AS DOUBLE)
+                 / CAST(sum(earned_premium) OVER year AS DOUBLE) END AS rolling_12m_incurred_ratio
+FROM (SELECT k.product_line_code, k.calendar_month, k.case_reserve,
+             k.case_reserve - lag(k.case_reserve) OVER (PARTITION BY k.product_line_code
+                                                        ORDER BY k.calendar_month) AS reserve_change,
+             coalesce((SELECT sum(p.earned_premium) FROM fct_premium_earned p
+                       WHERE p.product_line_code = k.product_line_code
+                         AND p.calendar_month = k.calendar_month), 0) AS earned_premium,
+             coalesce((SELECT sum(f.payment_amount) FROM fct_claim_payments f
+                       WHERE f.product_line_code = k.product_line_code
+                         AND f.payment_month = k.calendar_month), 0) AS paid_loss
+      FROM (SELECT g.product_line_code, g.calendar_month,
+                   CAST(coalesce(sum(h.case_reserve), 0) AS DECIMAL(38,2)) AS case_reserve
+            FROM (SELECT product_line_code, CAST(d AS DATE) AS calendar_month FROM stg_product_lines,
+                         generate_series(DATE '2023-12-01', DATE '2025-12-01', INTERVAL 1 MONTH) AS t(d)) g
+            LEFT JOIN (SELECT r.*, e.product_line_code FROM claim_reserve_history r
+                       JOIN claims_enriched e ON r.claim_id = e.claim_id) h
+              ON h.product_line_code = g.product_line_code
+             AND h.valid_from < g.calendar_month + INTERVAL 1 MONTH
+             AND (h.valid_to IS NULL OR h.valid_to >= g.calendar_month + INTERVAL 1 MONTH)
+            GROUP BY ALL) k)
+WHERE calendar_month >= DATE '2024-01-01'
+WINDOW year AS (PARTITION BY product_line_code ORDER BY calendar_month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)"""
+
+RESERVING_EXTRACT_SQL = """
+SELECT *, sum(incremental_paid) OVER (PARTITION BY claim_id ORDER BY development_month) AS cumulative_paid
+FROM (SELECT c.claim_id,
+             CASE WHEN c.accident_month IS NOT NULL
+                  THEN greatest(coalesce(date_diff('month', c.accident_month, p.payment_month), 0), 0) END
+                 AS development_month,
+             c.policy_id, c.product_line_code, v.sales_channel, c.accident_month, c.is_open,
+             c.coverage_limit_at_loss, c.deductible_at_loss, c.case_reserve,
+             coalesce(sum(p.payment_amount) FILTER (WHERE p.payment_type = 'INDEMNITY'), 0) AS paid_indemnity,
+             coalesce(sum(p.payment_amount) FILTER (WHERE p.payment_type = 'EXPENSE'), 0) AS paid_expense,
+             coalesce(sum(p.payment_amount) FILTER (WHERE p.payment_type = 'RECOVERY'), 0) AS recoveries,
+             coalesce(sum(p.payment_amount), 0) AS incremental_paid
+      FROM fct_claims c
+      LEFT JOIN dim_policy v ON v.policy_id = c.policy_id
+                            AND c.loss_date >= v.effective_from AND c.loss_date < v.effective_to
+      LEFT JOIN fct_claim_payments p ON p.claim_id = c.claim_id AND p.payment_amount IS NOT NULL
+                                    AND p.payment_date <= DATE '2025-12-31'
+      GROUP BY ALL)"""

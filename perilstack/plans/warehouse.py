@@ -27,7 +27,7 @@ class Warehouse:
     # is written once as Parquet and read back, so a plan that needs it in many
     # places (loss ratio reads staged policies through seven paths) computes
     # it once, and readers still get column pruning and filter pushdown.
-    SHARED_MODELS = ("stg_policies", "stg_claim_payments", "policy_events", "policy_history",
+    SHARED_MODELS = ("stg_policies", "stg_claim_payments", "policy_events", "dim_policy",
                      "claims_enriched")
 
     def __init__(self, spark: SparkSession, feeds: dict[str, DataFrame],
@@ -125,8 +125,8 @@ class Warehouse:
 
     @cached_property
     def policy_history(self) -> DataFrame:
-        return self._shared("policy_history", policy_history.policy_history(
-            self.policy_events, self.params.history_start, self.params.history_end))
+        return policy_history.policy_history(
+            self.policy_events, self.params.history_start, self.params.history_end)
 
     @cached_property
     def policy_history_backfill(self) -> DataFrame:
@@ -157,7 +157,7 @@ class Warehouse:
 
     @cached_property
     def dim_policy(self) -> DataFrame:
-        return marts.dim_policy(self.policy_history, self.stg_product_lines)
+        return self._shared("dim_policy", marts.dim_policy(self.policy_history, self.stg_product_lines))
 
     @cached_property
     def fct_premium_earned(self) -> DataFrame:

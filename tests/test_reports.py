@@ -1,6 +1,9 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
+import pytest
+
 from perilstack.plans import marts
 from tests.builders import lines
 
@@ -30,6 +33,47 @@ def test_aging_bands_zero_filled(spark):
     ]
 
 
+def test_premium_fact_sums_installments_and_runs_totals_per_policy(spark):
+    month, money = dt.date(2025, 1, 1), Decimal
+    earned = spark.createDataFrame([
+        ("i1", "P1", "HOUSE", month, money("100.00"), money("60.00")),
+        ("i2", "P1", "HOUSE", month, money("20.00"), money("5.50")),
+        ("i1", "P1", "HOUSE", dt.date(2025, 2, 1), money("0.00"), money("40.00")),
+        ("i3", "P2", "HOUSE", month, money("-7.00"), None)],
+        "premium_id string, policy_id string, product_line_code string, calendar_month date, "
+        "written_premium decimal(18,2), earned_premium decimal(18,2)")
+    policies = spark.createDataFrame([("P1", "C1"), ("P2", None)], "policy_id string, customer_id string")
+    rows = marts.fct_premium_earned(earned, policies).orderBy("policy_id", "calendar_month").collect()
+    assert [(r.policy_id, r.customer_id, r.written_premium, r.earned_premium, r.cumulative_written_premium,
+             r.cumulative_earned_premium) for r in rows] == [
+        ("P1", "C1", money("120.00"), money("65.50"), money("120.00"), money("65.50")),
+        ("P1", "C1", money("0.00"), money("40.00"), money("120.00"), money("105.50")),
+        ("P2", None, money("-7.00"), None, money("-7.00"), None)]
+    assert len({r.premium_month_sk for r in rows}) == 3
+
+
+def test_loss_ratio_trails_twelve_months_and_fills_gaps(spark):
+    """Premium of 100 a month; one claim of 300 in January 2024, one payment of 30 in February 2025."""
+    months = [dt.date(2024 + i // 12, i % 12 + 1, 1) for i in range(14)]
+    premium = spark.createDataFrame([("HOUSE", m, Decimal(120), Decimal(100)) for m in months[:13]],
+                                    "product_line_code string, calendar_month date, "
+                                    "written_premium decimal(18,2), earned_premium decimal(18,2)")
+    payments = spark.createDataFrame([("HOUSE", months[13], Decimal(30))],
+                                     "product_line_code string, payment_month date, payment_amount decimal(18,2)")
+    claims = spark.createDataFrame([("HOUSE", months[0], Decimal(300)), ("OTHER", months[0], Decimal(9))],
+                                   "product_line_code string, accident_month date, incurred_loss decimal(18,2)")
+    rows = {r.calendar_month: r for r in marts.loss_ratio_monthly(
+        spark, premium, payments, claims, lines(spark), months[0], dt.date(2025, 2, 28)).collect()}
+    assert set(rows) == set(months)
+    first, full, later, last = (rows[months[i]] for i in (0, 11, 12, 13))
+    assert (first.incurred_loss_ratio, first.claim_count, first.rolling_12m_loss_ratio) == (3, 1, 3)
+    assert (full.rolling_12m_earned_premium, full.rolling_12m_loss_ratio) == (1200, Decimal("0.2500"))
+    assert full.rolling_12m_variance_to_target == Decimal("-0.3200")
+    assert (later.rolling_12m_incurred_loss, later.rolling_12m_loss_ratio) == (0, 0)
+    assert (last.earned_premium, last.paid_loss, last.paid_loss_ratio) == (0, 30, None)
+    assert last.rolling_12m_earned_premium == 1100
+
+
 def test_mean_days_rounds_half_up(spark):
     claims = spark.createDataFrame([
         ("a", "HOUSE", True, 1, Decimal("1"), Decimal("0"), Decimal("1")),
@@ -42,10 +86,14 @@ def test_mean_days_rounds_half_up(spark):
     assert row.avg_days_open == Decimal("1.8")
 
 
-def test_month_end_series_equals_aging_recomputed_at_each_month_end(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_month_end_series_equals_aging_recomputed_at_each_month_end(spark, data_root, folder):
     from perilstack.plans.warehouse import Warehouse
 
-    w = Warehouse.from_path(spark, small_dir)
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    w = Warehouse.from_path(spark, path)
     series = w.claims_aging_month_end_series
     cols = ["product_line_code", "bucket_order", "open_claim_count", "case_reserve",
             "net_paid_to_date", "incurred_loss", "avg_days_open", "max_days_open"]

@@ -61,10 +61,14 @@ def check_not_null(df: DataFrame, cols: Sequence[str], table: str) -> DataFrame:
             .where(F.col("n_rows") > 0))
 
 
+def not_accepted(col: str, values: Sequence) -> Column:
+    """Whether a value is outside ``values`` (exact match); NULL is not."""
+    return F.col(col).isNotNull() & ~F.col(col).isin(list(values))
+
+
 def check_accepted_values(df: DataFrame, col: str, values: Sequence, name: str) -> DataFrame:
     """Distinct non-NULL values outside ``values`` (exact match), with counts."""
-    c = F.col(col)
-    return _grouped(df.where(c.isNotNull() & ~c.isin(list(values))), name, c)
+    return _grouped(df.where(not_accepted(col, values)), name, F.col(col))
 
 
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: str,
@@ -82,18 +86,22 @@ def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: st
                     .alias("failing_value"), "n_rows"))
 
 
-def check_accepted_range(df: DataFrame, col: str, name: str, min_value=None, max_value=None,
-                         where: Column | None = None) -> DataFrame:
-    """Values below ``min_value`` or above ``max_value`` (both inclusive and
-    optional), after the optional ``where`` filter; NULL passes."""
-    c = F.col(col)
-    outside = F.lit(False)
+def out_of_range(col: str, min_value=None, max_value=None) -> Column:
+    """Whether a value is below ``min_value`` or above ``max_value``; NULL is not."""
+    c, outside = F.col(col), F.lit(False)
     if min_value is not None:
         outside = outside | (c < F.lit(min_value))
     if max_value is not None:
         outside = outside | (c > F.lit(max_value))
+    return c.isNotNull() & outside
+
+
+def check_accepted_range(df: DataFrame, col: str, name: str, min_value=None, max_value=None,
+                         where: Column | None = None) -> DataFrame:
+    """Values below ``min_value`` or above ``max_value`` (both inclusive and
+    optional), after the optional ``where`` filter; NULL passes."""
     rows = df if where is None else df.where(where)
-    return _grouped(rows.where(c.isNotNull() & outside), name, c)
+    return _grouped(rows.where(out_of_range(col, min_value, max_value)), name, F.col(col))
 
 
 def check_expression(df: DataFrame, rule: Column, key: str, name: str) -> DataFrame:
@@ -107,6 +115,25 @@ def check_non_negative(df: DataFrame, col: str, name: str) -> DataFrame:
     return _grouped(df.where(c < 0), name, c)
 
 
+def check_table(df: DataFrame, rules: Sequence[tuple[str, Column, Column]],
+                unique: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """Many checks of one table in one scan and one shuffle.
+
+    ``rules`` lists (check name, whether a row violates it, failing value), ``unique``
+    (check name, column) of non-NULL values that may stand once.  A row is spread to the
+    rules it breaks, mostly none, and to its keys; all are counted together.
+    """
+    def entry(name: str, found: Column, value: Column, most: int) -> Column:
+        return F.when(found, F.struct(F.lit(name).alias("check_name"), _as_text(value).alias("failing_value"),
+                                      F.lit(most).alias("most")))
+
+    entries = [entry(name, broken, value, 0) for name, broken, value in rules]
+    entries += [entry(name, F.col(c).isNotNull(), F.col(c), 1) for name, c in unique]
+    return (df.select(F.inline(F.array_compact(F.array(*entries))))
+            .groupBy("check_name", "failing_value", "most").agg(F.count(F.lit(1)).alias("n_rows"))
+            .where(F.col("n_rows") > F.col("most")).select(*CHECK_COLUMNS))
+
+
 def combination_text(cols: Sequence[str | Column]) -> Column:
     """Values as text joined by '|', NULL written as '_null_'."""
     return F.concat_ws(KEY_SEPARATOR, *[

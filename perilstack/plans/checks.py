@@ -137,19 +137,48 @@ def _expression_rules():
     ]
 
 
+# Row rules of each family: (table, check name, whether a row violates it, failing value).
+def _not_null_rules():
+    return [(t, f"not_null__{t}__{c}", F.col(c).isNull(), F.lit(None)) for t, cols in NOT_NULL for c in cols]
+
+
+def _accepted_value_rules():
+    return [(t, f"accepted_values__{t}__{c}", q.not_accepted(c, values), F.col(c))
+            for t, c, values in ACCEPTED_VALUES]
+
+
+def _accepted_range_rules():
+    return [(t, f"accepted_range__{t}__{c}", q.out_of_range(c, low, high), F.col(c))
+            for t, c, low, high in ACCEPTED_RANGES]
+
+
+def _broken_expression_rules():
+    return [(t, f"expression__{t}", ~rule, F.col(key)) for t, rule, key in _expression_rules()]
+
+
+def _non_negative_rules():
+    return [(t, f"non_negative__{t}__{c}", F.col(c) < 0, F.col(c)) for t, c in NON_NEGATIVE]
+
+
+def table_checks(w, rules, unique_keys=()) -> DataFrame:
+    """All given row rules and unique keys, with one pass over each table."""
+    tables = dict.fromkeys([rule[0] for rule in rules] + [t for t, _ in unique_keys])
+    return q.union_checks([
+        q.check_table(getattr(w, table), [rule[1:] for rule in rules if rule[0] == table],
+                      [(f"unique__{t}__{c}", c) for t, c in unique_keys if t == table])
+        for table in tables])
+
+
 def unique_key_checks(w) -> DataFrame:
-    return q.union_checks([q.check_unique(getattr(w, t), col, f"unique__{t}__{col}")
-                           for t, col in UNIQUE_KEYS])
+    return table_checks(w, [], UNIQUE_KEYS)
 
 
 def not_null_checks(w) -> DataFrame:
-    return q.union_checks([q.check_not_null(getattr(w, t), cols, t) for t, cols in NOT_NULL])
+    return table_checks(w, _not_null_rules())
 
 
 def accepted_values_checks(w) -> DataFrame:
-    return q.union_checks([
-        q.check_accepted_values(getattr(w, t), col, values, f"accepted_values__{t}__{col}")
-        for t, col, values in ACCEPTED_VALUES])
+    return table_checks(w, _accepted_value_rules())
 
 
 def relationship_checks(w) -> DataFrame:
@@ -160,20 +189,15 @@ def relationship_checks(w) -> DataFrame:
 
 
 def accepted_range_checks(w) -> DataFrame:
-    return q.union_checks([
-        q.check_accepted_range(getattr(w, t), col, f"accepted_range__{t}__{col}", lo, hi)
-        for t, col, lo, hi in ACCEPTED_RANGES])
+    return table_checks(w, _accepted_range_rules())
 
 
 def expression_checks(w) -> DataFrame:
-    return q.union_checks([q.check_expression(getattr(w, t), rule, key, f"expression__{t}")
-                           for t, rule, key in _expression_rules()])
+    return table_checks(w, _broken_expression_rules())
 
 
 def non_negative_checks(w) -> DataFrame:
-    return q.union_checks([
-        q.check_non_negative(getattr(w, t), col, f"non_negative__{t}__{col}")
-        for t, col in NON_NEGATIVE])
+    return table_checks(w, _non_negative_rules())
 
 
 def unique_combination_checks(w) -> DataFrame:
@@ -268,17 +292,6 @@ def premium_reconciles_checks(w) -> DataFrame:
                     F.lit(1).cast("bigint").alias("n_rows")))
 
 
-# Every check family: (function, counts rows instead of summing n_rows).
-CHECK_FAMILIES = [
-    (unique_key_checks, True), (not_null_checks, False), (accepted_values_checks, True),
-    (relationship_checks, False), (accepted_range_checks, False), (expression_checks, False),
-    (non_negative_checks, False), (unique_combination_checks, True),
-    (same_day_change_checks, True), (earned_le_written_checks, False),
-    (loss_ratio_bounds_checks, False), (orphaned_claim_checks, False),
-    (scd2_integrity_checks, False), (premium_reconciles_checks, False),
-]
-
-
 def all_check_names() -> list[tuple[str, bool]]:
     """Every defined check name with whether its failures count rows."""
     names = [(f"unique__{t}__{c}", True) for t, c in UNIQUE_KEYS]
@@ -297,7 +310,12 @@ def all_check_names() -> list[tuple[str, bool]]:
 
 
 def all_violations(w) -> DataFrame:
-    return q.union_checks([family(w) for family, _ in CHECK_FAMILIES])
+    """Violations of every check.  Rules on single rows and keys share a pass per table."""
+    rules = (_not_null_rules() + _accepted_value_rules() + _accepted_range_rules() + _broken_expression_rules()
+             + _non_negative_rules())
+    others = [relationship_checks, unique_combination_checks, same_day_change_checks, earned_le_written_checks,
+              loss_ratio_bounds_checks, orphaned_claim_checks, scd2_integrity_checks, premium_reconciles_checks]
+    return q.union_checks([table_checks(w, rules, UNIQUE_KEYS), *[check(w) for check in others]])
 
 
 def quality_report(spark: SparkSession, violations: DataFrame) -> DataFrame:

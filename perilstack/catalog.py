@@ -29,6 +29,7 @@ from perilstack.plans.warehouse import Warehouse
 from perilstack.session import scratch_path
 from perilstack.sources.feeds import load_feeds, scan_raw_table
 from perilstack.sources.sinks import VersionedTable, export_csv_parts
+from perilstack.sources.storage import resumable
 from perilstack.streaming.latest import feed_stream, latest_table_from_stream
 from perilstack.streaming.paid_loss import paid_loss_from_stream
 
@@ -141,7 +142,7 @@ def policy_snapshot_step(spark, data_dir):
 def policy_snapshot_replay(spark, data_dir):
     """Replay one snapshot per month-end, resumable, ending in the full history."""
     w = _wh(spark, data_dir)
-    return snapshot_replay(w, scratch_path(spark, "policy-replay"))
+    return resumable(spark, "policy-replay", data_dir, lambda folder: snapshot_replay(w, folder))
 
 
 # Marts ------------------------------------------------------------------------------
@@ -500,22 +501,23 @@ def volume_anomaly_monitor(spark, data_dir):
 def claim_payments_stream_upsert(spark, data_dir):
     """Latest version of each payment maintained from a stream of arrivals."""
     stream = feed_stream(spark, data_dir, "claim_payments")
-    return latest_table_from_stream(spark, stream, staging.clean_claim_payments, "payment_id",
-                                    scratch_path(spark, "payments-stream"))
+    return resumable(spark, "payments-stream", data_dir, lambda folder: latest_table_from_stream(
+        spark, stream, staging.clean_claim_payments, "payment_id", folder))
 
 
 def claims_stream_latest(spark, data_dir):
     """Latest header of each claim maintained from a stream of arrivals."""
     stream = feed_stream(spark, data_dir, "claims")
-    return latest_table_from_stream(spark, stream, staging.claim_headers, "claim_id",
-                                    scratch_path(spark, "claims-stream"))
+    return resumable(spark, "claims-stream", data_dir, lambda folder: latest_table_from_stream(
+        spark, stream, staging.claim_headers, "claim_id", folder))
 
 
 def paid_loss_stream_monthly(spark, data_dir):
     """Paid loss per line and payment month maintained from payment arrivals."""
     claims = _wh(spark, data_dir).claims_enriched
     stream = feed_stream(spark, data_dir, "claim_payments")
-    return paid_loss_from_stream(spark, stream, claims, scratch_path(spark, "paid-stream"))
+    return resumable(spark, "paid-stream", data_dir, lambda folder: paid_loss_from_stream(
+        spark, stream, claims, folder))
 
 
 # Landing and the full build -------------------------------------------------------------------------

@@ -4,10 +4,15 @@ a cluster)."""
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from perilstack.session import shared_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -63,6 +68,23 @@ def _records(spark: SparkSession, folder: str) -> list[int]:
     return [int(name[1:]) for name in list_children(spark, folder) if re.fullmatch(r"r\d{8}", name)]
 
 
+def resumable(spark: SparkSession, purpose: str, source: str, job: Callable[[str], DataFrame]) -> DataFrame:
+    """Run ``job`` in a folder that it finds again after a stop.
+
+    A call gets the folder of the last run for the same ``purpose`` and ``source`` if
+    that one did not end, and a new folder otherwise.  The job keeps its progress there
+    and does its work before it returns.
+    """
+    runs = f"{shared_dir(spark)}/{purpose}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+    run = json.loads(last_commit(spark, runs) or '{"ended": true}')
+    if run["ended"]:
+        run = {"folder": f"{runs}/run-{uuid.uuid4().hex[:12]}", "ended": False}
+        commit(spark, runs, json.dumps(run))
+    result = job(run["folder"])
+    commit(spark, runs, json.dumps(run | {"ended": True}))
+    return result
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):

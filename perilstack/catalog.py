@@ -28,6 +28,7 @@ from perilstack.plans.replay import snapshot_replay
 from perilstack.plans.warehouse import Warehouse
 from perilstack.session import scratch_path
 from perilstack.sources.feeds import load_feeds, scan_raw_table
+from perilstack.sources.keyed import KeyedTable
 from perilstack.sources.sinks import VersionedTable, export_csv_parts
 from perilstack.sources.storage import resumable
 from perilstack.streaming.latest import feed_stream, latest_table_from_stream
@@ -394,7 +395,7 @@ def events_dedupe_latest(spark, data_dir):
 def events_incremental_merge(spark, data_dir):
     """Two incremental runs of the deduplicated event table (3-day lookback)."""
     events = spark.read.parquet(f"{data_dir.rstrip('/')}/events.parquet")
-    table = VersionedTable(spark, scratch_path(spark, "events"))
+    table = KeyedTable(spark, scratch_path(spark, "events"), "event_id")
     lookback = dt.timedelta(days=3)
     loads.load_events(events.where(F.col("ts") < ntz_literal(EVENTS_FIRST_LOAD_BEFORE)), table,
                       lookback)
@@ -411,9 +412,9 @@ def _two_payment_runs(spark, data_dir, evolve_schema: bool) -> DataFrame:
     feeds = load_feeds(spark, data_dir)
     first = Warehouse(spark, loads.feeds_arrived_before(feeds, FIRST_LOAD_BEFORE),
                       DEFAULT_PARAMS.with_(processed_at=FIRST_LOAD_BEFORE))
-    table = VersionedTable(spark, scratch_path(spark, "payments"))
+    table = KeyedTable(spark, scratch_path(spark, "payments"), "payment_id")
     if evolve_schema:
-        table.write(first.fct_claim_payments.drop("is_recovery"))
+        table.replace(first.fct_claim_payments.drop("is_recovery"))
     else:
         loads.load_payments(first, table)
     second = Warehouse(spark, feeds, DEFAULT_PARAMS.with_(processed_at=SECOND_LOAD_AT))

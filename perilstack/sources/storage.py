@@ -54,10 +54,15 @@ def commit(spark: SparkSession, folder: str, text: str) -> int:
     Earlier records stay, so a stop at any time leaves the last one in force.
     """
     number = max(_records(spark, folder), default=0) + 1
-    write_text(spark, f"{folder}/r{number:08d}", text)
+    write_record(spark, folder, number, text)
     return number
 
 
+def write_record(spark: SparkSession, folder: str, number: int, text: str) -> None:
+    """Add record ``number`` to ``folder``; fails if another writer added it first."""
+    write_text(spark, f"{folder}/r{number:08d}", text)
+
+
 def last_commit(spark: SparkSession, folder: str) -> str | None:
     """The record of ``folder`` in force, or ``None`` before the first."""
     numbers = _records(spark, folder)

@@ -24,6 +24,7 @@ from perilstack.plans import actuarial, analytics, checks, extracts, loads, poli
 from perilstack.plans import staging
 from perilstack.plans.build import build_warehouse, compare_by_key, land_feeds
 from perilstack.plans.marts import FCT_CLAIM_PAYMENTS_COLUMNS
+from perilstack.plans.refresh import MART_KEYS, refresh_marts
 from perilstack.plans.replay import snapshot_replay
 from perilstack.plans.warehouse import Warehouse
 from perilstack.session import scratch_path
@@ -532,3 +533,18 @@ def warehouse_build(spark, data_dir):
     """Build every table, run the checks and report what was built or skipped."""
     return build_warehouse(_wh(spark, data_dir), scratch_path(spark, "warehouse"))
 
+
+REFRESHED_FROM = dt.datetime(2025, 12, 1)
+
+
+def warehouse_incremental_refresh(spark, data_dir):
+    """Rows that a refresh with the last month's arrivals changes in the dimensions and facts."""
+    feeds = load_feeds(spark, data_dir)
+    built = Warehouse(spark, loads.feeds_arrived_before(feeds, REFRESHED_FROM),
+                      shared_root=scratch_path(spark, "models"))
+    root = scratch_path(spark, "marts")
+    tables = {name: KeyedTable(spark, f"{root}/{name}", key) for name, key in MART_KEYS.items()}
+    for name, table in tables.items():
+        table.replace(getattr(built, name))
+    arrived = ~F.coalesce(F.col("_loaded_at") < ntz_literal(REFRESHED_FROM), F.lit(False))
+    return refresh_marts(tables, feeds, arrived, DEFAULT_PARAMS, f"{root}/refresh")

@@ -498,6 +498,16 @@ def volume_anomaly_monitor(spark, data_dir):
     return _wh(spark, data_dir).volume_anomaly_monitor
 
 
+def loss_ratio_metrics(spark, data_dir):
+    """Loss ratios by line, channel, state and customer type in any mix, for four kinds of period."""
+    return _wh(spark, data_dir).loss_ratio_metrics
+
+
+def source_to_mart_reconciliation(spark, data_dir):
+    """What became of every raw premium, claim and payment row, by arrival month."""
+    return _wh(spark, data_dir).source_to_mart_reconciliation(scratch_path(spark, "reconciliation"))
+
+
 # Streams ------------------------------------------------------------------------------------------
 
 def claim_payments_stream_upsert(spark, data_dir):

@@ -17,8 +17,10 @@ from perilstack.plans import extracts as e
 from perilstack.plans import loads as ld
 from perilstack.plans import intermediate as i
 from perilstack.plans import marts as m
+from perilstack.plans import metrics as x
 from perilstack.plans import policy_history as h
 from perilstack.plans import pricing as p
+from perilstack.plans import reconciliation as rc
 from perilstack.plans import reserving as r
 from perilstack.plans import staging as s
 from perilstack.sqltext import statement
@@ -47,6 +49,8 @@ MODEL_SQL = {
     "reserving_extract": r.RESERVING_EXTRACT_SQL,
     "claim_frequency_severity": p.CLAIM_FREQUENCY_SEVERITY_SQL,
     "premium_leakage": p.PREMIUM_LEAKAGE_SQL,
+    "loss_ratio_metrics": x.LOSS_RATIO_METRICS_SQL,
+    "source_to_mart_reconciliation": rc.SOURCE_TO_MART_RECONCILIATION_SQL,
     "mart_row_counts": e.MART_ROW_COUNTS_SQL,
     "events_dedupe_latest": ld.EVENTS_DEDUPE_LATEST_SQL,
     "events_freshness": c.EVENTS_FRESHNESS_SQL,

@@ -89,8 +89,8 @@ def stg_policy_changes(raw: DataFrame) -> DataFrame:
     return dedupe_latest(clean_policy_changes(raw), "change_id")
 
 
-def clean_premiums(raw: DataFrame) -> DataFrame:
-    """Premium installments cleaned, not deduplicated."""
+def clean_premiums(raw: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Premium installments cleaned, not deduplicated; ``more`` names raw columns to keep."""
     return raw.select(
         clean_text("premium_id").alias("premium_id"),
         clean_text("policy_id").alias("policy_id"),
@@ -99,6 +99,7 @@ def clean_premiums(raw: DataFrame) -> DataFrame:
         parse_text_date("coverage_end_date").alias("coverage_end_date"),
         cents_to_dollars("written_premium_cents").alias("written_premium"),
         F.col("_loaded_at"),
+        *more,
     )
 
 
@@ -107,11 +108,12 @@ def stg_premiums(raw: DataFrame) -> DataFrame:
     return dedupe_latest(clean_premiums(raw), "premium_id")
 
 
-def claim_headers(raw: DataFrame) -> DataFrame:
+def claim_headers(raw: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Every claim header cleaned and repaired, not deduplicated.
 
     A report date before the loss date is moved to the loss date and a
     negative reserve to zero; both repairs are flagged (NULL in, NULL flag).
+    ``more`` names raw columns to keep.
     """
     loss_date = parse_text_date("loss_date")
     reported_raw = parse_text_date("reported_date")
@@ -130,6 +132,7 @@ def claim_headers(raw: DataFrame) -> DataFrame:
         reported_fixed.alias("is_reported_date_corrected"),
         (cents < 0).alias("is_reserve_corrected"),
         F.col("_loaded_at"),
+        *more,
     )
 
 
@@ -138,8 +141,8 @@ def stg_claims(raw: DataFrame) -> DataFrame:
     return dedupe_latest(claim_headers(raw), "claim_id")
 
 
-def clean_claim_payments(raw: DataFrame) -> DataFrame:
-    """Payment rows cleaned, not deduplicated (signed dollar amounts)."""
+def clean_claim_payments(raw: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Payment rows cleaned, not deduplicated (signed dollar amounts); ``more`` names raw columns to keep."""
     return raw.select(
         clean_text("payment_id").alias("payment_id"),
         clean_text("claim_id").alias("claim_id"),
@@ -147,6 +150,7 @@ def clean_claim_payments(raw: DataFrame) -> DataFrame:
         clean_code("payment_type").alias("payment_type"),
         cents_to_dollars("amount_cents").alias("payment_amount"),
         F.col("_loaded_at"),
+        *more,
     )
 
 

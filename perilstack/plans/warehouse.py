@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from perilstack.config import DEFAULT_PARAMS, RunParams
 from perilstack.plans.build import materialize_all
-from perilstack.plans import (actuarial, analytics, intermediate, marts, policy_history, pricing, reserving,
-                              restatement, staging)
+from perilstack.plans import (actuarial, analytics, intermediate, marts, metrics, policy_history, pricing,
+                              reconciliation, reserving, restatement, staging)
 from perilstack.sources.feeds import FEED_NAMES, load_feeds
 
 
@@ -268,3 +268,16 @@ class Warehouse:
     def premium_leakage(self) -> DataFrame:
         return pricing.premium_leakage(self.stg_premiums, self.premium_earned_installments,
                                        self.policy_events, self.params.as_of)
+
+    @cached_property
+    def loss_ratio_metrics(self) -> DataFrame:
+        return metrics.loss_ratio_metrics(
+            self.fct_premium_earned, self.fct_claim_payments, self.fct_claims, self.stg_policies,
+            self.stg_customers, self.stg_product_lines, self.params.report_start, self.params.as_of)
+
+    def source_to_mart_reconciliation(self, root: str) -> DataFrame:
+        """Rows and amounts per feed and outcome; unreported rows are written below ``root``."""
+        outcomes = reconciliation.source_outcomes(
+            self.feeds, self.stg_policies, self.claims_enriched, self.stg_product_lines,
+            self.params.report_start, self.params.as_of)
+        return reconciliation.reconcile_sources(outcomes, root)

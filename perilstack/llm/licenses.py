@@ -5,14 +5,17 @@ is one shingle of its own length, and is found only word for word.  Overlapping
 windows as long as a notice slide over each text; a window that agrees with a
 notice on a band of MinHash values is a candidate, and the share of the
 notice's shingles that the window holds decides.  A notice lies inside some
-window by at least four fifths of its shingles, so that the two sets have a
-similarity of two thirds or more; with 24 bands of two values such a pair meets in
-some band with a probability above 0.999999.
+window by at least nine tenths of its shingles.  Sets that share four fifths of
+them have a similarity of two thirds or more; with 24 bands of two values such a
+pair meets in some band with a probability above 0.999999.
 
 A window can agree with a notice only if it holds the notice's minimum
 shingle, so windows without any are never built.  That leaves out most texts
 before the costly part, and changes no result.
 
+A changed word costs up to five shingles.  Notices of about 40 words and more are found
+with one changed word anywhere, shorter ones where it costs few shingles.
+
 Defined cases: a NULL or empty text, or one shorter than the shingles of a notice,
 does not hold it; rows that repeat a ``doc_id`` give one result; other columns are
 ignored.
@@ -28,28 +31,50 @@ ROWS = 2
 CONTAINED_FROM = 0.8
 SHINGLE_WORDS = 5
 
-# Notices as license texts and their publishers word them.
+# Phrases that name a license, and notices as license texts word them.
 NOTICES = {
-    "MIT": "Released under the MIT License.",
+    "MIT": "under the MIT License",
     "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy "
                  "of this software and associated documentation files",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+                "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+                "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+                "furnished to do so",
+    "Apache-2.0": "Apache License, Version 2.0",
+    "Apache-text": "you may not use this file except in compliance with the License. You may obtain a copy of the "
+                   "License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or "
+                   "agreed to in writing, software distributed under the License is distributed on an \"AS IS\" "
+                   "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+    "GPL-3.0": "GNU General Public License, version 3",
     "GPL-grant": "This program is free software: you can redistribute it and/or modify it under "
                  "the terms of the GNU General Public License",
+    "GPL-text": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation, either version 3 of the "
+                "License, or (at your option) any later version.",
     "BSD-grant": "Redistribution and use in source and binary forms, with or without "
                  "modification, are permitted provided that the following conditions are met",
+    "BSD-text": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+                "and the following disclaimer in the documentation and/or other materials provided with the "
+                "distribution.",
+    "ISC-text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+                "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
+                "in all copies.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, "
                "v. 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0-long": "This work is licensed under a Creative Commons Attribution 4.0 "
-                      "International License.",
+    "CC-BY-4.0": "under CC BY 4.0",
+    "CC-BY-SA-4.0": "under CC BY-SA 4.0",
+    "CC-BY-NC-4.0": "under CC BY-NC 4.0",
+    "CC-BY-4.0-long": "Creative Commons Attribution 4.0 International License",
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright and "
                "related or neighboring rights to this work.",
     "reserved-short": "All rights reserved.",
     "reserved": "All rights reserved. No part of this publication may be reproduced",
+    "SPDX-MIT": "SPDX-License-Identifier: MIT",
+    "SPDX-Apache-2.0": "SPDX-License-Identifier: Apache-2.0",
+    "SPDX-GPL-3.0": "SPDX-License-Identifier: GPL-3.0",
+    "SPDX-BSD-3-Clause": "SPDX-License-Identifier: BSD-3-Clause",
+    "SPDX-MPL-2.0": "SPDX-License-Identifier: MPL-2.0",
 }
 
 
@@ -123,7 +148,7 @@ def find_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES) -> Da
 
     def windows(length: int) -> Column:
         """Starts of the windows of this length that hold a minimum."""
-        step = max(1, length // 5)
+        step = max(1, length // 10)
         positions = F.filter(F.sequence(F.lit(0), F.size("shingles") - 1),
                              lambda i: F.get("shingles", i).isin(sorted(minima[length])))
         around = F.transform(positions, lambda p: F.filter(

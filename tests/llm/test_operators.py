@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from perilstack.llm.contamination import find_contamination
 from perilstack.llm.language import detect_languages
-from perilstack.llm.licenses import find_licenses
+from perilstack.llm.licenses import NOTICES, find_licenses
 from perilstack.llm.mixing import mixing_rates
 from perilstack.llm.near_duplicates import (SIMILAR_FROM, Rarity, near_duplicate_classes,
                                             similar_texts, similarity)
@@ -181,6 +181,25 @@ def test_license_notices(spark):
     assert found == {(1, "MIT"), (2, "CC-BY-NC-4.0"), (6, "reserved-short"), (7, "reserved-short")}
 
 
+def test_license_notices_in_other_words(spark):
+    texts = {1: "Licensed under the MIT License", 2: "// SPDX-License-Identifier: MIT",
+             3: "Released under the Apache license, version 2.0", 4: "SPDX-License-Identifier: GPL-3.0-or-later"}
+    found = {(r.doc_id, r.license) for r in find_licenses(table(spark, texts)).collect()}
+    assert found == {(1, "MIT"), (2, "SPDX-MIT"), (3, "Apache-2.0"), (4, "SPDX-GPL-3.0")}
+
+
+def test_long_notices_are_found_with_a_changed_word(spark):
+    texts, expected = {}, set()
+    for name in ("MIT-text", "Apache-text", "GPL-text"):
+        words = NOTICES[name].split()
+        for at in range(2, len(words), 6):
+            changed = [*prose(at, 10 + at), *words[:at], "thing", *words[at + 1:], *prose(at + 1, 20)]
+            expected.add((len(texts), name))
+            texts[len(texts)] = " ".join(changed)
+    found = {(r.doc_id, r.license) for r in find_licenses(table(spark, texts)).collect()}
+    assert len(found & expected) >= 0.9 * len(expected)
+
+
 def test_top_k_skips_broken_vectors(spark):
     rows = [(0, [1.0, 0.5]), (1, [0.5, 0.5]), (2, [None, 1.0]), (3, None), (4, [float("nan"), 1.0]),
             (5, [0.5, 0.5]), (5, [0.5, 0.5])]

@@ -498,6 +498,11 @@ def volume_anomaly_monitor(spark, data_dir):
     return _wh(spark, data_dir).volume_anomaly_monitor
 
 
+def claim_frequency_relativities(spark, data_dir):
+    """Multiplicative claim frequency tariff by line, channel, state and age band."""
+    return _wh(spark, data_dir).claim_frequency_relativities
+
+
 def loss_ratio_metrics(spark, data_dir):
     """Loss ratios by line, channel, state and customer type in any mix, for four kinds of period."""
     return _wh(spark, data_dir).loss_ratio_metrics

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from perilstack.functions.calendar import month_starts
@@ -69,6 +70,78 @@ def claim_frequency_severity(exposure: DataFrame, claims: DataFrame) -> DataFram
                 "loss_cost": F.when(F.col("exposure_days") != 0, loss / years)}))
 
 
+FACTORS = ("product_line_code", "sales_channel", "state_code", "age_band")
+
+
+def exposure_cells(policies: DataFrame, events: DataFrame, customers: DataFrame, claims: DataFrame,
+                   as_of: dt.date) -> DataFrame:
+    """Exposed days and claims per combination of ``FACTORS``, over policies with exposed days."""
+    end = F.least("expiration_date", "cancelled_on", F.date_add(F.lit(as_of), 1))
+    terms = (policies.join(first_cancellations(events), "policy_id", "left")
+             .join(customers.select("customer_id", "state_code", "age_band"), "customer_id", "left")
+             .select("policy_id", *FACTORS, F.col("effective_date").alias("begin"), end.alias("end"))
+             .where(F.col("begin") < F.col("end")))
+    # Claims are counted per policy and day first, so that a policy with very many meets the join as few rows.
+    losses = (claims.groupBy("policy_id", "loss_date").agg(F.count(F.lit(1)).alias("claim_count"))
+              .join(terms, "policy_id").where((F.col("loss_date") >= F.col("begin")) & (F.col("loss_date") < F.col("end")))
+              .select(*FACTORS, F.lit(0).alias("exposure_days"), "claim_count"))
+    return (terms.select(*FACTORS, F.datediff("end", "begin").alias("exposure_days"), F.lit(0).alias("claim_count"))
+            .union(losses).groupBy(*FACTORS)
+            .agg(F.sum("exposure_days").alias("exposure_days"), F.sum("claim_count").alias("claim_count")))
+
+
+def fit_relativities(levels: np.ndarray, n_levels: int, years: np.ndarray, claims: np.ndarray) -> np.ndarray:
+    """Logarithms of the base and of each level's relativity, by Newton's method.
+
+    ``levels`` has the numbers of each cell's levels.  They minimise the Poisson deviance
+    plus half the sum of squared logarithms of the relativities, which is convex.
+    """
+    design = np.zeros((len(years), n_levels + 1))
+    design[:, 0] = 1
+    np.put_along_axis(design, levels + 1, 1, axis=1)
+    penalty = np.r_[0.0, np.ones(n_levels)]
+
+    def loss(at: np.ndarray) -> float:
+        return years @ np.exp(design @ at) - claims @ (design @ at) + penalty @ at**2 / 2
+
+    logs = np.r_[np.log(claims.sum() / years.sum()), np.zeros(n_levels)]
+    for _ in range(100):
+        expected = years * np.exp(design @ logs)
+        slope = design.T @ (expected - claims) + penalty * logs
+        step = np.linalg.solve((design * expected[:, None]).T @ design + np.diag(penalty), slope)
+        while loss(logs - step) > loss(logs) + 1e-9 and np.abs(step).max() > 1e-12:
+            step /= 2
+        logs = logs - step
+        if np.abs(step).max() < 1e-12:
+            break
+    return logs
+
+
+def claim_frequency_relativities(cells: DataFrame) -> DataFrame:
+    """How much each level of each factor raises or lowers claim frequency, the others held equal.
+
+    A policy's expected claims are its exposed years x base x its levels' relativities.
+    ``cells`` (see ``exposure_cells``) are as many as the factors have combinations, however
+    many policies there are, so the fit itself is a small local step.  Returns one row per
+    level (NULL is one) and one for the base; without claims it is 0, and relativities are 1.
+    """
+    rows = cells.collect()
+    names = sorted({(factor, row[factor]) for row in rows for factor in FACTORS}, key=lambda n: (n[0], n[1] or ""))
+    number = {name: i for i, name in enumerate(names)}
+    days = np.array([row["exposure_days"] for row in rows], dtype=np.int64)
+    claims = np.array([row["claim_count"] for row in rows], dtype=np.int64)
+    values = np.r_[0.0, np.ones(len(names))]
+    levels = np.array([[number[factor, row[factor]] for factor in FACTORS] for row in rows], dtype=np.int64)
+    if claims.sum():
+        values = np.exp(fit_relativities(levels, len(names), days / YEAR_DAYS, claims))
+    result = [("base", None, int(days.sum()), int(claims.sum()), float(values[0]))]
+    for i, (factor, level) in enumerate(names):
+        held = (levels == i).any(axis=1)
+        result.append((factor, level, int(days[held].sum()), int(claims[held].sum()), float(values[i + 1])))
+    return cells.sparkSession.createDataFrame(
+        result, "factor string, level string, exposure_days long, claim_count long, relativity double")
+
+
 def premium_leakage(premiums: DataFrame, earned: DataFrame, events: DataFrame, as_of: dt.date) -> DataFrame:
     """Premium written for days after a policy's first cancellation, per line and month written.
 

@@ -264,6 +264,11 @@ class Warehouse:
                                              self.params.report_start, self.params.as_of)
         return pricing.claim_frequency_severity(exposure, self.fct_claims)
 
+    @cached_property
+    def claim_frequency_relativities(self) -> DataFrame:
+        return pricing.claim_frequency_relativities(pricing.exposure_cells(
+            self.stg_policies, self.policy_events, self.dim_customer, self.claims_enriched, self.params.as_of))
+
     @cached_property
     def premium_leakage(self) -> DataFrame:
         return pricing.premium_leakage(self.stg_premiums, self.premium_earned_installments,

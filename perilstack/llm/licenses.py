@@ -31,9 +31,9 @@ ROWS = 2
 CONTAINED_FROM = 0.8
 SHINGLE_WORDS = 5
 
-# Phrases that name a license, and notices as license texts word them.
-NOTICES = {
-    "MIT": "under the MIT License",
+# Notices as license texts and their publishers word them, some with the phrase that names the license.
+NOTICES: dict[str, str | tuple[str, ...]] = {
+    "MIT": ("Released under the MIT License.", "under the MIT License"),
     "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy "
                  "of this software and associated documentation files",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -41,12 +41,13 @@ NOTICES = {
                 "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
                 "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
                 "furnished to do so",
-    "Apache-2.0": "Apache License, Version 2.0",
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "Apache License, Version 2.0"),
     "Apache-text": "you may not use this file except in compliance with the License. You may obtain a copy of the "
                    "License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or "
                    "agreed to in writing, software distributed under the License is distributed on an \"AS IS\" "
                    "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
-    "GPL-3.0": "GNU General Public License, version 3",
+    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",
+                "GNU General Public License, version 3"),
     "GPL-grant": "This program is free software: you can redistribute it and/or modify it under "
                  "the terms of the GNU General Public License",
     "GPL-text": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
@@ -62,10 +63,11 @@ NOTICES = {
                 "in all copies.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, "
                "v. 2.0.",
-    "CC-BY-4.0": "under CC BY 4.0",
-    "CC-BY-SA-4.0": "under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "under CC BY-NC 4.0",
-    "CC-BY-4.0-long": "Creative Commons Attribution 4.0 International License",
+    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "under CC BY 4.0"),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "under CC BY-SA 4.0"),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "under CC BY-NC 4.0"),
+    "CC-BY-4.0-long": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",
+                       "Creative Commons Attribution 4.0 International License"),
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright and "
                "related or neighboring rights to this work.",
     "reserved-short": "All rights reserved.",
@@ -107,10 +109,10 @@ def _band_keys(shingles: Column) -> Column:
     return _let(shingles, keys)
 
 
-def notice_table(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
-    """``license``, ``shingles`` and their ``size`` in words for every notice."""
+def notice_table(spark: SparkSession, notices: dict[str, str | tuple[str, ...]]) -> DataFrame:
+    """``license``, ``shingles`` and their ``size`` in words for every wording of a notice."""
     rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
-                     for name, text in notices.items()])
+                     for name, texts in notices.items() for text in ([texts] if isinstance(texts, str) else texts)])
     words = spark.range(1).select(F.inline(rows)).select("license", word_hashes(F.col("text")).alias("words"))
     shingles = F.lit(None).cast("array<long>")
     for size in range(1, SHINGLE_WORDS + 1):
@@ -121,12 +123,12 @@ def notice_table(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
                     F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("size")))
 
 
-def find_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
+def find_licenses(documents: DataFrame, notices: dict[str, str | tuple[str, ...]] = NOTICES) -> DataFrame:
     """Notices found in each document.
 
     Returns ``doc_id``, ``license``, ``containment`` (share of the notice's
     shingles in the best window, 0.8 or more) and ``first_word`` (position of
-    the first such window).  ``notices`` is a short list that becomes part of
+    the first such window).  A notice may have several wordings, each enough.  ``notices`` is a short list that becomes part of
     the plan.
     """
     known = notice_table(documents.sparkSession, notices)

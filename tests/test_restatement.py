@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perilstack import catalog
+from perilstack.plans.restatement import known_at
 from perilstack.plans.warehouse import Warehouse
 from perilstack.session import cut_lineage
 from perilstack.sources.feeds import load_feeds
@@ -35,3 +36,12 @@ def test_changes_compare_with_the_ratio_of_today(restatement):
     for r in rows:
         known = r.reported_loss_ratio is not None and r.restated_loss_ratio is not None
         assert r.ratio_change == (r.restated_loss_ratio - r.reported_loss_ratio if known else None)
+
+
+def test_copies_per_month_end_are_not_broadcast(spark):
+    sent = spark.range(3).select(F.col("id").cast("string").alias("claim_id"),
+                                 F.lit(dt.datetime(2025, 1, 5)).cast("timestamp_ntz").alias("_loaded_at"))
+    known = known_at(sent, "claim_id", [dt.date(2025, 1, 31), dt.date(2025, 2, 28)], ["claim_id"])
+    joined = known.join(known.select("claim_id", F.lit(1).alias("one")), "claim_id")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 6

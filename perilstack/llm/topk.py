@@ -106,7 +106,9 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     every_block = F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))
     queries = queries.select("length", "queries",
                              F.explode(every_block).alias("candidates_block"))
-    pairs = queries.join(candidates, ["length", "candidates_block"]).select("queries", "candidates")
+    # Spark's size estimate leaves out the copies of each query block, so it would broadcast them.
+    pairs = (queries.join(candidates.hint("merge"), ["length", "candidates_block"])
+             .select("queries", "candidates"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

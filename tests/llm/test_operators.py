@@ -209,6 +209,13 @@ def test_top_k_skips_broken_vectors(spark):
         found == [(0, 1, 1, 256 * 128 + 128 * 128), (0, 2, 5, 256 * 128 + 128 * 128)]
 
 
+def test_top_k_never_broadcasts_the_copies_of_its_query_blocks(spark):
+    vectors = spark.range(60).select(F.col("id").alias("vec_id"), F.array("id", F.lit(1).cast("long")).alias("vector"))
+    found = exact_top_k(vectors, F.col("vec_id") == 7, 2)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == [59, 58]
+
+
 @pytest.mark.parametrize("score, label", [(score_quality, "quality"), (score_toxicity, "toxic")])
 def test_scorers_separate_held_out_labels(spark, score, label):
     """Made-up insults mark toxic texts, symbols mark bad ones."""

@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import re
 
 from perilstack.operators.dedupe import dedupe_latest
 
@@ -33,3 +34,10 @@ def test_dedupe_matches_brute_force_with_ties_nulls_and_a_hot_key(spark):
     got = sorted((tuple(r) for r in dedupe_latest(df, "k", latest="t").collect()),
                  key=lambda r: (r[0] is None, r[0] or ""))
     assert got == brute_force_latest(rows)
+
+
+def test_each_value_is_sorted_and_shuffled_once(spark):
+    rows = spark.createDataFrame([("k", dt.datetime(2025, 1, 1), "x")], "k string, t timestamp_ntz, note string")
+    plan = dedupe_latest(rows, "k", latest="t")._jdf.queryExecution().optimizedPlan().toString()
+    aggregate = next(line for line in plan.splitlines() if "Aggregate [" in line)
+    assert len(re.findall(r"(?<!isnull\()note#", aggregate)) == 1

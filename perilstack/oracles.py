@@ -61,7 +61,7 @@ MODEL_SQL = {
 GIVEN_TABLES = ["stg_product_lines", "stg_customers", "stg_policies", "stg_policy_changes",
                 "stg_premiums", "claim_headers", "stg_claims", "stg_claim_payments",
                 "claim_payment_totals", "claims_enriched", "dim_customer", "fct_premium_earned", "fct_claims",
-                "fct_claim_payments"]
+                "fct_claim_payments", "loss_ratio_monthly"]
 
 # Jobs tested against a statement (the internal models are left out).
 TESTED_JOBS = [name for name in MODEL_SQL if name not in (

@@ -93,6 +93,9 @@ def test_replay_resumes_and_equals_backfill(spark, small_dir):
     assert read_progress(spark, root)[0] == D(2024, 2, 29)
     final = snapshot_replay(w, root)
     assert read_progress(spark, root)[0] == D(2024, 5, 31)
+    written = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet") \
+        .parquet(f"{root}/history")
+    assert written.count() == final.count(), "each policy version is written once"
     backfill = policy_history.policy_history_backfill(w.policy_events, D(2024, 1, 31),
                                                       D(2024, 5, 31))
     assert {tuple(r) for r in final.select(*HISTORY_COLS).collect()} == \

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -49,3 +50,19 @@ def test_long_coverage_months_sum_to_rounded_total(spark):
         n, days = (e - s).days, (min(e, ee) - s).days
         expected = (2 * int(amount * 100) * days + n) // (2 * n)
         assert sums[rid] == Decimal(expected) / 100
+
+
+def test_installments_of_a_large_policy_are_not_sorted(spark, small_dir):
+    """They stream past the policies; a sort would hold all of one policy in a task."""
+    from perilstack.plans.warehouse import Warehouse
+
+    plan = Warehouse.from_path(spark, small_dir).fct_premium_earned._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"\w+Join", plan[plan.index("Generate explode"):]).group() == "ShuffledHashJoin"
+
+
+def test_large_tables_are_dealt_by_rows(spark):
+    from perilstack.operators.joins import spread_by_key
+
+    df = spark.range(100)
+    assert spread_by_key(df, "id", 100, rows_per_task=5).rdd.getNumPartitions() == 20
+    assert spread_by_key(df, "id", 100) is df

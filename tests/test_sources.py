@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from perilstack import catalog
+from perilstack.plans import extracts
 from perilstack.plans.build import land_feeds
-from perilstack.session import scratch_path
+from perilstack.session import scratch_path, shared_dir
+from perilstack.sources import storage
 from perilstack.sources.feeds import SchemaMismatch, conform, feed_schema, scan_raw_table
 from perilstack.sources.sinks import csv_ready, export_csv
 
@@ -62,3 +64,14 @@ def test_marts_export_counts_match_extracts(spark, small_dir):
     assert written["loss_ratio_recent"] == (recent.count(), ",".join(recent.columns))
     assert set(written) == {"loss_ratio_by_product_line", "loss_ratio_recent",
                             "claims_aging_nonempty", "policy_history_example"}
+
+
+def test_marts_export_writes_marts_only(spark, small_dir):
+    """Tables that no extract reads are not computed."""
+    def folders():
+        return {name for name in storage.list_children(spark, shared_dir(spark)) if name.startswith("marts-")}
+
+    earlier = folders()
+    catalog.marts_export(spark, small_dir)
+    (added,) = folders() - earlier
+    assert set(storage.list_children(spark, f"{shared_dir(spark)}/{added}")) <= set(extracts.REQUIRED_MARTS)

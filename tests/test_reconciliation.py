@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from perilstack import catalog
 from perilstack.plans.warehouse import Warehouse
 from perilstack.session import scratch_path
@@ -29,3 +31,18 @@ def test_all_subsets_of_dimensions_have_equal_totals(spark, small_dir):
               .agg({"written_premium": "sum", "incurred_loss": "sum", "claim_count": "sum"}).collect())
     assert len({r.split_by for r in totals}) == 16
     assert len({tuple(r[:2]) for r in totals}) == len({(*r[:2], *r[3:]) for r in totals}) == 24 + 8 + 2 + 24
+
+
+def test_only_rows_that_may_be_asked_for_again_are_kept(spark, small_dir):
+    feeds = load_feeds(spark, small_dir)
+    root = scratch_path(spark, "reconciliation-test")
+    # Made up: each payment is sent twice more, once as an exact copy and once a day later.
+    later = feeds["claim_payments"].withColumn("_loaded_at", F.expr("_loaded_at + interval 1 day"))
+    sent = feeds["premiums"], feeds["claim_payments"].union(feeds["claim_payments"]).union(later)
+    feeds = feeds | dict(zip(("premiums", "claim_payments"), sent))
+    rows = Warehouse(spark, feeds).source_to_mart_reconciliation(root).collect()
+    kept = sum(r.row_count for r in rows if r.feed == "claim_payments" and r.outcome != "superseded")
+    assert kept == feeds["claim_payments"].selectExpr("count(distinct trim(payment_id))").first()[0]
+    premiums = spark.read.parquet(f"{root}/outcomes/premiums")
+    assert premiums.where("_raw is null and _outcome = 'reported'").count() > premiums.count() / 2
+    assert premiums.where("_raw is null and (_again or _outcome <> 'reported')").count() == 0

@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
 from perilstack.operators.dedupe import dedupe_latest, spread_arrivals
+from perilstack.plans.policy_history import policy_history
+from perilstack.plans.warehouse import Warehouse
 
 
 def arrivals(spark, rows, keys):
@@ -21,3 +23,11 @@ def test_a_flood_of_one_key_is_still_reduced_where_it_is_read(spark):
     flood = arrivals(spark, 4000, 2000).withColumn("k", F.when(F.col("v") < 400, "hot").otherwise(F.col("k")))
     for df in (flood, flood.withColumn("k", F.nullif("k", F.lit("hot")))):
         assert spread_arrivals(df, "k", rows_per_task=100).rdd.getNumPartitions() == df.rdd.getNumPartitions()
+
+
+def test_states_of_many_policies_are_dealt_by_rows(spark, small_dir):
+    w = Warehouse.from_path(spark, small_dir)
+    p = w.params
+    many = policy_history(w.policy_events, p.history_start, p.history_end, policies=10**6)
+    assert "REPARTITION_BY_NUM" in many._jdf.queryExecution().executedPlan().toString()
+    assert many.exceptAll(w.policy_history).count() == 0

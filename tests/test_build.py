@@ -39,3 +39,11 @@ def test_tables_after_a_failed_check_keep_their_last_publication(spark, warehous
     after = build.published_tables(spark, root)
     assert rows and {r.mart for r in rows} == {name for name in build.BUILD_GRAPH if after[name] == complete[name]}
     assert spark.read.parquet(after["fct_claims"]).count() > 0
+
+
+def test_shared_models_are_written_once(spark, small_dir):
+    models, root = scratch_path(spark, "models"), scratch_path(spark, "marts")
+    w = Warehouse.from_path(spark, small_dir, shared_root=models).materialized(root)
+    files = [f for name in w.SHARED_MODELS for f in getattr(w, name).inputFiles()]
+    assert files and all(f"{root}/" in f or root.removeprefix("file:") in f for f in files)
+    assert not w.fct_premium_earned.isEmpty()

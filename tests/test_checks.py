@@ -57,3 +57,17 @@ def test_freshness_grades(spark):
     assert grade(dt.datetime(2025, 12, 30, 23, 59, 59, 500_000)).status == "error"
     assert grade(None).status == "error"
     assert grade(dt.datetime(2026, 1, 4)).age_seconds == -86400
+
+
+def test_keys_and_references_are_counted_together(spark):
+    digest, other = "0123456789abcdef" * 2, "f" * 32
+    tables = {
+        "p": spark.createDataFrame([(digest, 1), (digest, 2), ("Ab", 3), (None, 3)], "sk string, n int"),
+        "c": spark.createDataFrame([(digest, 1), (other, 9), (other, None), ("AB", 3)], "sk string, n int"),
+        "d": spark.createDataFrame([("Ab",), (other,), (None,)], "sk string")}
+    found = q.check_keys(tables, [("u", "p", "sk"), ("v", "p", "n")], [
+        ("c_sk", "c", "sk", "p", "sk"), ("d_sk", "d", "sk", "p", "sk"), ("c_n", "c", "n", "p", "n"),
+        ("p_sk", "p", "sk", "d", "sk")])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert rows(found) == [("c_n", "9", 1), ("c_sk", "AB", 1), ("c_sk", other, 2), ("d_sk", other, 1),
+                           ("p_sk", digest, 2), ("u", digest, 2), ("v", "3", 2)]

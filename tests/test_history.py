@@ -100,3 +100,16 @@ def test_replay_resumes_and_equals_backfill(spark, small_dir):
                                                       D(2024, 5, 31))
     assert {tuple(r) for r in final.select(*HISTORY_COLS).collect()} == \
         {tuple(r) for r in backfill.select(*HISTORY_COLS).collect()}
+
+
+def test_events_know_when_the_next_one_starts(spark):
+    events = events_for(
+        spark, [policy("P3", D(2024, 2, 10), D(2025, 2, 10), "100.00", "1000.00", "10.00")],
+        [change("A", "P3", D(2024, 3, 5), kind="CANCELLATION"), change("B", "P3", D(2024, 4, 5)),
+         change("C", "P3", None, kind="CANCELLATION")])
+    spans = policy_history.event_spans(events)
+    assert sorted((r.version_start_date, r.next_version_start_date, r.first_cancellation_by_now)
+                  for r in spans.collect())[:2] == [
+        (D(2024, 2, 10), D(2024, 3, 5), None), (D(2024, 3, 5), D(2024, 4, 5), D(2024, 3, 5))]
+    last = spans.where("change_id = 'B'").first()
+    assert (last.next_version_start_date, last.first_cancellation_by_now) == (None, D(2024, 3, 5))

@@ -2,7 +2,9 @@ from pyspark.sql import functions as F
 
 from perilstack.operators.dedupe import dedupe_latest, spread_arrivals
 from perilstack.plans.policy_history import policy_history
+from perilstack.plans.staging import stg_claims
 from perilstack.plans.warehouse import Warehouse
+from perilstack.sources.feeds import feed_schema
 
 
 def arrivals(spark, rows, keys):
@@ -31,3 +33,13 @@ def test_states_of_many_policies_are_dealt_by_rows(spark, small_dir):
     many = policy_history(w.policy_events, p.history_start, p.history_end, policies=10**6)
     assert "REPARTITION_BY_NUM" in many._jdf.queryExecution().executedPlan().toString()
     assert many.exceptAll(w.policy_history).count() == 0
+
+
+def test_every_large_feed_is_dealt_by_key(spark):
+    claim = {"claim_id": F.col("id").cast("string"), "_loaded_at": F.lit("2025-01-01").cast("timestamp_ntz"),
+             "case_reserve_cents": F.lit(100).cast("bigint")}
+    raw = spark.range(260_000).select(*[
+        claim.get(field.name, F.lit(None).cast(field.dataType)).alias(field.name) for field in feed_schema("claims")])
+    staged = stg_claims(raw)
+    assert "REPARTITION_BY_NUM" in staged._jdf.queryExecution().executedPlan().toString()
+    assert staged.count() == 260_000

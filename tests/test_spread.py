@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from perilstack.operators.dedupe import dedupe_latest, spread_arrivals
+from perilstack.plans.intermediate import premium_earned_installments
 from perilstack.plans.policy_history import policy_history
 from perilstack.plans.staging import stg_claims
 from perilstack.plans.warehouse import Warehouse
@@ -43,3 +44,10 @@ def test_every_large_feed_is_dealt_by_key(spark):
     staged = stg_claims(raw)
     assert "REPARTITION_BY_NUM" in staged._jdf.queryExecution().executedPlan().toString()
     assert staged.count() == 260_000
+
+
+def test_installments_are_dealt_by_rows_whatever_the_policies_need(spark, small_dir):
+    w = Warehouse.from_path(spark, small_dir)
+    earned = premium_earned_installments(w.stg_premiums, w.stg_policies, w.policy_events, w.params.as_of, 10_000_000)
+    assert earned.rdd.getNumPartitions() == 40
+    assert earned.exceptAll(w.premium_earned_installments).count() == 0
